@@ -79,10 +79,22 @@ def genie_week_rows(pages: DataFrame) -> DataFrame:
     return null_safe_join(rows, complete, ["basedt"], "left_semi")
 
 
-def load_genie_pages(store: ChartStore, pages: DataFrame) -> None:
-    """Replace each complete, unbroken genie week by the rows of both its pages."""
-    rows = genie_week_rows(pages).select(*ROW_COLUMNS)
-    store.replace_partitions("genie", fit_to_table(rows, "genie"))
+def load_genie_pages(store: ChartStore, pages: DataFrame, base: DataFrame | None = None) -> None:
+    """Replace each complete, unbroken genie week by the rows of both its pages.
+
+    With ``base`` (the table before any page was applied), every week the
+    pages touch is recomputed from scratch: weeks whose current pages do not
+    qualify return to their ``base`` rows. This keeps an incremental load equal
+    to one load of all pages, whatever order the pages arrive in.
+    """
+    rows = fit_to_table(genie_week_rows(pages).select(*ROW_COLUMNS), "genie")
+    if base is None:
+        store.replace_partitions("genie", rows)
+        return
+    touched = pages.filter(F.col("source") == "genie").select("basedt").distinct()
+    keep_base = touched.join(rows.select("basedt").distinct(), "basedt", "left_anti")
+    content = rows.unionByName(null_safe_join(base.select(*ROW_COLUMNS), keep_base, ["basedt"], "left_semi"))
+    store.replace_weeks("genie", content, touched)
 
 
 def market_page_batches(pages: DataFrame) -> DataFrame:
@@ -93,9 +105,13 @@ def market_page_batches(pages: DataFrame) -> DataFrame:
     return batches.join(repeated, "batch_id", "left_anti")
 
 
-def merge_market_batches(store: ChartStore, batches: DataFrame) -> DataFrame:
-    """Merge ordered market batches; returns per-batch counts (computed before the write)."""
-    stored = store.read(MARKET_SOURCE)
+def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame | None = None) -> DataFrame:
+    """Merge ordered market batches; returns per-batch counts (computed before the write).
+
+    With ``base``, the touched weeks are recomputed from the base rows and all
+    batches holding them, so repeated incremental merges equal one merge.
+    """
+    stored = store.read(MARKET_SOURCE) if base is None else base
     counts = merge_counts(stored.select(*MARKET_KEY), batches, MARKET_KEY)
     counts_path = os.path.join(store.root, "_merge_counts")
     counts.write.mode("append").parquet(counts_path)
@@ -106,8 +122,8 @@ def merge_market_batches(store: ChartStore, batches: DataFrame) -> DataFrame:
     return store.spark.read.parquet(counts_path)
 
 
-def load_spotify_pages(store: ChartStore, pages: DataFrame) -> None:
-    merge_market_batches(store, market_page_batches(pages))
+def load_spotify_pages(store: ChartStore, pages: DataFrame, base: DataFrame | None = None) -> None:
+    merge_market_batches(store, market_page_batches(pages), base)
 
 
 def load_billboard_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,18 +171,45 @@ def staged_batches(conformed: DataFrame) -> DataFrame:
     return valid.join(order, "batch_id").withColumn("_order", F.struct("_first", "batch_id")).drop("_first")
 
 
-def apply_staged(store: ChartStore, conformed: DataFrame, sources=ALL_SOURCES) -> None:
-    """Load valid staged batches into the store, each source by its load mode."""
+def apply_staged(store: ChartStore, conformed: DataFrame, sources=ALL_SOURCES,
+                 base: dict[str, DataFrame] | None = None, touched_batches: DataFrame | None = None) -> None:
+    """Load valid staged batches into the store, each source by its load mode.
+
+    Without ``base`` the batches are applied once onto the store. With
+    ``base`` (each source's table before any batch) and ``touched_batches``
+    (a ``batch_id`` column), ``conformed`` holds every row seen so far and only
+    the weeks those batches hold are recomputed from the base rows and all
+    batches holding them; a batch whose rows arrive in pieces is thus
+    reapplied whole each time more of it arrives.
+    """
     batches = staged_batches(conformed)
     for source in sources:
         rows = batches.filter(F.col("source") == source)
+        weeks = None
+        if base is not None:
+            mine = conformed.filter(F.col("source") == source).join(touched_batches, "batch_id", "left_semi")
+            weeks = mine.select("basedt").distinct()
+            if source != APPEND_SOURCE:
+                rows = null_safe_join(rows, weeks, ["basedt"], "left_semi")
         if source in REPLACE_SOURCES:
-            new_rows = replace_periods(rows.select("batch_id", "_order", *ROW_COLUMNS), ["basedt"])
-            store.replace_partitions(source, fit_to_table(new_rows, source))
+            new_rows = fit_to_table(replace_periods(rows.select("batch_id", "_order", *ROW_COLUMNS), ["basedt"]), source)
+            if base is None:
+                store.replace_partitions(source, new_rows)
+            else:
+                keep = weeks.join(new_rows.select("basedt").distinct(), "basedt", "left_anti")
+                fallback = null_safe_join(base[source].select(*ROW_COLUMNS), keep, ["basedt"], "left_semi")
+                store.replace_weeks(source, new_rows.unionByName(fallback), weeks)
         elif source == APPEND_SOURCE:
-            store.append_once(source, fit_to_table(rows.select("batch_id", *ROW_COLUMNS), source), "batch_id")
+            loads = fit_to_table(rows.select("batch_id", *ROW_COLUMNS), source)
+            if base is None:
+                store.append_once(source, loads, "batch_id")
+            else:
+                store.rewrite_loads(source, loads.join(touched_batches, "batch_id", "left_semi"), "batch_id")
         elif source == MARKET_SOURCE:
-            merge_market_batches(store, rows.select("batch_id", "_order", *MARKET_ROW_COLUMNS))
+            target = None
+            if base is not None:
+                target = null_safe_join(base[source], weeks, ["basedt"], "left_semi")
+            merge_market_batches(store, rows.select("batch_id", "_order", *MARKET_ROW_COLUMNS), target)
 
 
 def _quarantine(store: ChartStore, conformed: DataFrame) -> None:

@@ -87,6 +87,30 @@ class ChartStore:
         staged = read_typed(self.spark, staging, table_schema(source))
         self._write(staged, source, "overwrite")
 
+    def replace_weeks(self, source: str, rows: DataFrame, weeks: DataFrame) -> None:
+        """Make ``rows`` the whole content of the weeks listed in ``weeks`` (a ``basedt`` column).
+
+        Weeks left without rows lose their partition. Only the week keys (a
+        handful per load) are brought to the driver, never rows.
+        """
+        staging = self._staging()
+        cols = [f.name for f in table_schema(source).fields]
+        rows.select(*cols).write.mode("overwrite").parquet(staging)
+        staged = read_typed(self.spark, staging, table_schema(source))
+        self._write(staged, source, "overwrite")
+        emptied = weeks.select("basedt").distinct().join(staged.select("basedt").distinct(), "basedt", "left_anti")
+        for row in emptied.collect():
+            self._drop_week(source, row["basedt"])
+
+    def _drop_week(self, source: str, basedt) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        value = "__HIVE_DEFAULT_PARTITION__" if basedt is None else basedt
+        path = jvm.org.apache.hadoop.fs.Path(self.path(source), f"basedt={value}")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+
     def append(self, source: str, rows: DataFrame) -> None:
         self._write(rows, source, "append")
 
@@ -95,6 +119,13 @@ class ChartStore:
         stored = read_typed(self.spark, self.path(source), storage_schema(source))
         return stored.select("load_id").filter(F.col("load_id").isNotNull()).distinct()
 
+    def rewrite_loads(self, source: str, rows: DataFrame, id_col: str) -> None:
+        """Make ``rows`` the whole content of their ``id_col`` loads (a load seen again replaces itself)."""
+        cols = [f.name for f in table_schema(source).fields]
+        staging = self._staging()
+        rows.select(*cols, F.col(id_col).cast("long").alias("load_id")).write.mode("overwrite").parquet(staging)
+        self._write(read_typed(self.spark, staging, storage_schema(source)), source, "overwrite")
+
     def append_once(self, source: str, rows: DataFrame, id_col: str) -> None:
         """Append each ``id_col`` group at most once, however often this is called with it.
 
