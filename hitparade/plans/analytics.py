@@ -255,3 +255,32 @@ __all__ = [
     "home_artists_abroad", "monthly_champions", "monthly_top_by_site", "publish_analytics_views",
     "recent_rank_history", "unified_chart", "weekly_composite_chart", "tag_source",
 ]
+
+
+def year_end_chart_of(entries: DataFrame, depth: int = CHART_DEPTH) -> DataFrame:
+    """Per chart and calendar year: songs ranked by points summed over the year's weekly top ``depth``."""
+    week = parse_basedt("basedt")
+    rows = entries.filter(F.col("music_rank").between(1, depth) & week.isNotNull())
+    totals = rows.groupBy("source", "country_code", F.year(week).alias("year"), "music_name", "artist_name").agg(
+        F.sum(rank_points("music_rank")).cast("long").alias("points"))
+    top = top_k_with_ties(totals, ["source", "country_code", "year"], "points", depth, out="year_rank")
+    return top.select("source", "country_code", "year", "music_name", "artist_name", "points",
+                      F.col("year_rank").cast("int"))
+
+
+def yearly_leaderboard_of(unified: DataFrame) -> DataFrame:
+    """The all-time leaderboard per calendar year of the unified chart (NULL totals rank first)."""
+    totals = unified.groupBy(F.year("basedt").alias("year"), "music_name", "artist_name").agg(
+        F.sum("score").cast("long").alias("total_score"))
+    ranked = rank_within(totals, ["year"], "total_score", out="total_rank", nulls_first=True)
+    return ranked.select("year", "music_name", "artist_name", "total_score", F.col("total_rank").cast("int"))
+
+
+def year_end_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-end top 100 of every chart (each market separately) by points summed over the year."""
+    return year_end_chart_of(_entries(spark, data_dir))
+
+
+def yearly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total points per canonical song within each calendar year of the unified chart, ranked."""
+    return yearly_leaderboard_of(unified_chart(spark, data_dir))
