@@ -191,26 +191,32 @@ def status_from_yields(yields: DataFrame, markets: DataFrame) -> DataFrame:
 STAGED_KEY = "batch_id"
 
 
-def streaming_load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staged batches as they arrive, each exactly once; the four tables once all rows are in."""
-    work = new_work_dir(spark, "streaming_load_staged")
-    store = ChartStore(spark, os.path.join(work, "tables")).initialize_from(data_dir, ALL_SOURCES)
+def stream_staged_rows(spark: SparkSession, data_dir: str, work: str, files_per_trigger: int | None = None,
+                       staged_path: str | None = None) -> ChartStore:
+    """Stream staged rows into a store started from ``data_dir``; resumable from ``work``."""
+    store = ChartStore(spark, os.path.join(work, "tables"))
+    if not os.path.exists(os.path.join(work, "tables")):
+        store.initialize_from(data_dir, ALL_SOURCES)
     landed = Landed(spark, os.path.join(work, "landed"), STAGED_SCHEMA)
-    quarantine = Landed(spark, os.path.join(work, "quarantine"),
-                        T.StructType(conform_rows_schema().fields))
+    quarantine = Landed(spark, os.path.join(work, "quarantine"), conform_rows_schema())
     base = {s: read_chart(spark, data_dir, s) for s in ALL_SOURCES}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         landed.record(batch, batch_id)
         touched = batch.select(STAGED_KEY).distinct()
-        rows = landed.read().join(touched, STAGED_KEY, "left_semi")
-        conformed = conform_rows(rows)
-        quarantine.record(conformed.filter(~F.col("valid")), batch_id)
-        loads.apply_staged(store, conformed_all(landed), ALL_SOURCES, base=base, touched_batches=touched)
+        conformed = conformed_all(landed)
+        quarantine.record(conformed.filter(~F.col("valid")).join(touched, STAGED_KEY, "left_semi"), batch_id)
+        loads.apply_staged(store, conformed, ALL_SOURCES, base=base, touched_batches=touched)
 
-    stream = read_stream(spark, table_path(data_dir, "staged_rows"), STAGED_SCHEMA)
+    stream = read_stream(spark, staged_path or table_path(data_dir, "staged_rows"), STAGED_SCHEMA, files_per_trigger)
     _run(stream, apply, os.path.join(work, "checkpoint"))
-    return store.tables(ALL_SOURCES)
+    return store
+
+
+def streaming_load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staged batches as they arrive, each exactly once; the four tables once all rows are in."""
+    work = new_work_dir(spark, "streaming_load_staged")
+    return stream_staged_rows(spark, data_dir, work).tables(ALL_SOURCES)
 
 
 def conformed_all(landed: Landed) -> DataFrame:
