@@ -1,7 +1,9 @@
 """Approximate summaries for dashboards over very many markets.
 
-These use Spark's mergeable sketches: HyperLogLog++ for distinct counts and
-the Greenwald-Khanna quantile summary for percentiles. Each task builds a
+These use Spark's mergeable sketches: the Apache DataSketches HLL sketch for
+distinct counts (exact coupon lists while a group is small, registers once it
+grows, so small groups stay small) and the Greenwald-Khanna quantile summary
+for percentiles. Each task builds a
 sketch of its rows and only the sketches are shuffled and merged, so the cost
 per group does not depend on how many rows the group holds.
 """
@@ -16,8 +18,9 @@ from hitparade.plans.markets import artist_pieces
 from hitparade.schemas import MARKET_SOURCE
 from hitparade.sources.tables import read_chart
 
-# Relative standard deviation of the distinct-count sketch (2^14 registers).
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's registers: 2^16 gives about 0.4% relative
+# standard error once a group leaves the exact small-group mode.
+DISTINCT_LG_K = 16
 # Accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Artists at or above this share of all positions are reported.
@@ -33,7 +36,7 @@ def approx_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tracks per market and month, with the exact row count."""
     rows = _tracks(spark, data_dir).withColumn("month", format_month(parse_basedt("basedt")))
     return rows.filter(F.col("month").isNotNull()).groupBy("country_code", "month").agg(
-        F.approx_count_distinct("music_id", DISTINCT_RSD).cast("double").alias("est_tracks"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("music_id", DISTINCT_LG_K)).cast("double").alias("est_tracks"),
         F.count(F.lit(1)).cast("long").alias("rows"))
 
 
