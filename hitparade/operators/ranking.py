@@ -39,13 +39,20 @@ def score_ranks(df: DataFrame, keys: Sequence[str], score: str, descending: bool
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], score: str, out: str = "rank", descending: bool = True,
-                nulls_first: bool = False, dense: bool = False) -> DataFrame:
+                nulls_first: bool = False, dense: bool = False, bounded_groups: bool = False) -> DataFrame:
     """Attach RANK (or DENSE_RANK) of ``score`` within ``keys`` to every row.
 
     With no keys this is a global rank; it still windows only the distinct
     scores, so it does not funnel the table through one partition.
+
+    ``bounded_groups`` says that no group can outgrow a fixed size whatever
+    the data volume (for example the songs of one week's charts, bounded by
+    the chart depth); such groups are ranked with one plain window instead.
     """
     keys = list(keys)
+    if bounded_groups and keys:
+        w = Window.partitionBy(*keys).orderBy(_order(score, descending, nulls_first))
+        return df.withColumn(out, (F.dense_rank() if dense else F.rank()).over(w).cast("int"))
     ranks = score_ranks(df, keys, score, descending, nulls_first)
     ranks = ranks.select(*[F.col(k).alias(f"_k_{k}") for k in keys + [score]],
                          F.col("dense_rank" if dense else "rank").alias(out))
@@ -57,9 +64,10 @@ def rank_within(df: DataFrame, keys: Sequence[str], score: str, out: str = "rank
     return joined.drop(*[f"_k_{k}" for k in keys + [score]])
 
 
-def top_k_with_ties(df: DataFrame, keys: Sequence[str], score: str, k: int, out: str = "rank") -> DataFrame:
+def top_k_with_ties(df: DataFrame, keys: Sequence[str], score: str, k: int, out: str = "rank",
+                    bounded_groups: bool = False) -> DataFrame:
     """Rows whose rank (with gaps, best first) is at most ``k``; ties at the cut are kept."""
-    return rank_within(df, keys, score, out=out).filter(F.col(out) <= k)
+    return rank_within(df, keys, score, out=out, bounded_groups=bounded_groups).filter(F.col(out) <= k)
 
 
 def winners_with_ties(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:

@@ -53,7 +53,8 @@ def composite_chart(rows: DataFrame) -> DataFrame:
                          rank_points("music_rank").alias("score"))
     means = scored.groupBy("basedt", "music_name", "artist_name").agg(
         rounded_mean_hundredths(F.sum("score"), F.count("score")).alias("score_h"))
-    ranked = rank_within(means, ["basedt"], "score_h", out="integrated_rank")
+    # A week holds at most (charts x depth) songs, so one window per week is bounded.
+    ranked = rank_within(means, ["basedt"], "score_h", out="integrated_rank", bounded_groups=True)
     return ranked.select("basedt", "music_name", "artist_name",
                          hundredths_to_double(F.col("score_h")).alias("avg_score"),
                          F.col("integrated_rank").cast("int"))
@@ -167,7 +168,8 @@ def monthly_top_by_site_of(entries: DataFrame, k: int = 5) -> DataFrame:
     rows = home_chart_rows(entries, exact_rank=1)
     counted = rows.groupBy(F.upper("source").alias("site"), format_month(parse_basedt("basedt")).alias("month"),
                            "music_name", "artist_name").agg(F.count(F.lit(1)).alias("top1_count"))
-    top = top_k_with_ties(counted, ["site", "month"], "top1_count", k)
+    # A service-month has at most five number-one weeks, so its group is tiny.
+    top = top_k_with_ties(counted, ["site", "month"], "top1_count", k, bounded_groups=True)
     return top.select("site", "month", "music_name", "artist_name", F.col("top1_count").cast("long"))
 
 
@@ -263,7 +265,9 @@ def year_end_chart_of(entries: DataFrame, depth: int = CHART_DEPTH) -> DataFrame
     rows = entries.filter(F.col("music_rank").between(1, depth) & week.isNotNull())
     totals = rows.groupBy("source", "country_code", F.year(week).alias("year"), "music_name", "artist_name").agg(
         F.sum(rank_points("music_rank")).cast("long").alias("points"))
-    top = top_k_with_ties(totals, ["source", "country_code", "year"], "points", depth, out="year_rank")
+    # One chart-year holds at most (weeks x depth) songs: a bounded window.
+    top = top_k_with_ties(totals, ["source", "country_code", "year"], "points", depth, out="year_rank",
+                          bounded_groups=True)
     return top.select("source", "country_code", "year", "music_name", "artist_name", "points",
                       F.col("year_rank").cast("int"))
 

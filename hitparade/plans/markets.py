@@ -70,7 +70,8 @@ def monthly_top_artists_by_market(spark: SparkSession, data_dir: str, k: int = 1
     pieces = pieces.filter(F.col("month").isNotNull())
     per = pieces.groupBy("country_code", "month", "artist").agg(
         F.count_distinct("basedt", "music_rank").cast("long").alias("entries"))
-    top = top_k_with_ties(per, ["country_code", "month"], "entries", k, out="artist_rank")
+    # A market-month holds at most (weeks x depth x credited artists) pieces: a bounded window.
+    top = top_k_with_ties(per, ["country_code", "month"], "entries", k, out="artist_rank", bounded_groups=True)
     return top.select("country_code", "month", "artist", "entries", "artist_rank")
 
 
