@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hitparade.session import materialize
+
 
 def _order(score: str, descending: bool, nulls_first: bool) -> Column:
     c = F.col(score)
@@ -39,7 +41,8 @@ def score_ranks(df: DataFrame, keys: Sequence[str], score: str, descending: bool
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], score: str, out: str = "rank", descending: bool = True,
-                nulls_first: bool = False, dense: bool = False, bounded_groups: bool = False) -> DataFrame:
+                nulls_first: bool = False, dense: bool = False, bounded_groups: bool = False,
+                materialized: bool = False) -> DataFrame:
     """Attach RANK (or DENSE_RANK) of ``score`` within ``keys`` to every row.
 
     With no keys this is a global rank; it still windows only the distinct
@@ -48,6 +51,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], score: str, out: str = "rank
     ``bounded_groups`` says that no group can outgrow a fixed size whatever
     the data volume (for example the songs of one week's charts, bounded by
     the chart depth); such groups are ranked with one plain window instead.
+    ``materialized`` writes ``df`` to the checkpoint folder first, so an
+    expensive input is computed once rather than once per side of the join.
     """
     keys = list(keys)
     if bounded_groups and keys:

@@ -76,7 +76,7 @@ def unified_chart_of(entries: DataFrame, rules: DataFrame) -> DataFrame:
 def all_time_leaderboard_of(unified: DataFrame) -> DataFrame:
     """Total points per canonical song, ranked globally; a NULL total ranks first."""
     totals = unified.groupBy("music_name", "artist_name").agg(F.sum("score").cast("long").alias("total_score"))
-    ranked = rank_within(totals, [], "total_score", out="total_rank", nulls_first=True)
+    ranked = rank_within(totals, [], "total_score", out="total_rank", nulls_first=True, materialized=True)
     return ranked.select("music_name", "artist_name", "total_score", F.col("total_rank").cast("int"))
 
 

@@ -101,17 +101,21 @@ def canonical_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Career of every song on every chart: weeks on chart, peak, weeks at peak, first and last week."""
+    """Career of every song on every chart: weeks on chart, peak, weeks at peak, first and last week.
+
+    Three aggregations, each on a smaller input: the best rank per week, the
+    weeks per best rank, and per song the smallest (rank, weeks) pair, which is
+    the peak with its number of weeks.
+    """
     entries = scan_charts_from(spark, data_dir).filter(F.col("music_rank").isNotNull())
     weekly = entries.groupBy(*CHART, *SONG, "basedt").agg(F.min("music_rank").alias("best"))
-    per_song = weekly.groupBy(*CHART, *SONG).agg(
-        F.count(F.lit(1)).cast("long").alias("weeks_on_chart"), F.min("best").alias("peak_rank"),
-        F.min("basedt").alias("first_week"), F.max("basedt").alias("last_week"))
-    at_peak = null_safe_join(weekly, per_song.select(*CHART, *SONG, F.col("peak_rank").alias("best")),
-                             CHART + SONG + ["best"], "left_semi")
-    peaks = at_peak.groupBy(*CHART, *SONG).agg(F.count(F.lit(1)).cast("long").alias("weeks_at_peak"))
-    out = null_safe_join(per_song, peaks, CHART + SONG, "left")
-    return out.select(*CHART, *SONG, "weeks_on_chart", "peak_rank", "weeks_at_peak", "first_week", "last_week")
+    by_best = weekly.groupBy(*CHART, *SONG, "best").agg(
+        F.count(F.lit(1)).alias("n"), F.min("basedt").alias("first"), F.max("basedt").alias("last"))
+    per_song = by_best.groupBy(*CHART, *SONG).agg(
+        F.sum("n").cast("long").alias("weeks_on_chart"), F.min(F.struct("best", "n")).alias("_peak"),
+        F.min("first").alias("first_week"), F.max("last").alias("last_week"))
+    return per_song.select(*CHART, *SONG, "weeks_on_chart", F.col("_peak.best").alias("peak_rank"),
+                           F.col("_peak.n").cast("long").alias("weeks_at_peak"), "first_week", "last_week")
 
 
 def weekly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("country_code") != GLOBAL_MARKET, F.col("country_code"))).cast("long")
         .alias("markets"),
         F.min("music_rank").alias("best_rank"))
-    ranked = rank_within(per_artist, [], "entries", out="overall_rank")
+    ranked = rank_within(per_artist, [], "entries", out="overall_rank", materialized=True)
     return ranked.select("artist", "entries", "markets", "best_rank", "overall_rank")
 
 

@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back, cutting its lineage.
+
+    Used where a plan would otherwise evaluate the same aggregate twice (for
+    example an aggregate joined with a ranking of itself). The files live in
+    the shared checkpoint folder, so they survive the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
