@@ -153,7 +153,7 @@ def monthly_champions_of(entries: DataFrame, as_of) -> DataFrame:
         "period_start", F.add_months(F.col("anchor"), F.col("bucket") * 6)).withColumn(
         "month6", F.concat(format_month(F.col("period_start")), F.lit("~"),
                            format_month(F.add_months(F.col("anchor"), F.col("bucket") * 6 + 5))))
-    buckets = labeled.select("period_start", "month6").distinct()
+    buckets = labeled.select("period_start", "month6").filter(F.col("period_start").isNotNull()).distinct()
     diff = F.abs(F.datediff(F.lit(as_of), F.add_months(F.col("period_start"), 3)))
     nearest = buckets.select("month6", F.struct(diff.alias("d"), F.col("period_start").alias("p"),
                                                 F.col("month6").alias("m")).alias("k"))
