@@ -99,11 +99,21 @@ def home_artist_set(market_chart: DataFrame, as_of, home: str = HOME_MARKET, max
         artist_key("piece").alias("artist_key")).distinct()
 
 
+def matching_credits(credits: DataFrame, home_set: DataFrame) -> DataFrame:
+    """The distinct credit texts (``artist_name``) with at least one piece in ``home_set``."""
+    distinct = credits.select("artist_name").distinct()
+    keys = F.transform(credit_pieces("artist_name"), artist_key)
+    pieces = distinct.select("artist_name", F.explode(keys).alias("artist_key"))
+    return pieces.join(home_set, "artist_key", "left_semi").select("artist_name").distinct()
+
+
 def credits_home_artist(candidates: DataFrame, home_set: DataFrame) -> DataFrame:
-    """Rows of ``candidates`` with at least one credit piece in ``home_set`` (each row once per match set)."""
-    pieces = candidates.select("*", F.explode(credit_pieces("artist_name")).alias("_piece"))
-    keyed = pieces.withColumn("artist_key", artist_key("_piece")).drop("_piece")
-    return keyed.join(home_set, "artist_key", "left_semi").drop("artist_key")
+    """Rows of ``candidates`` with at least one credit piece in ``home_set``.
+
+    The same credit text repeats across weeks and markets, so pieces are
+    matched once per distinct credit and rows are then kept by their credit.
+    """
+    return candidates.join(matching_credits(candidates, home_set), "artist_name", "left_semi")
 
 
 def home_artists_abroad_of(market_chart: DataFrame, as_of, home: str = HOME_MARKET) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hitparade.functions.dates import format_month, parse_basedt
 from hitparade.operators.credits import artist_key, credit_pieces, split_artist_credits
 from hitparade.operators.ranking import rank_within, top_k_with_ties
-from hitparade.plans.analytics import REPORT_DATE, home_artist_set
+from hitparade.plans.analytics import REPORT_DATE, home_artist_set, matching_credits
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
 from hitparade.sources.tables import read_chart
 
@@ -95,12 +95,9 @@ def home_share_by_market(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     home_set = home_artist_set(market, as_of, home)
     foreign = market.filter(F.col("country_code") != home).withColumn(
         "month", format_month(parse_basedt("basedt"))).filter(F.col("month").isNotNull())
-    positions = foreign.select("country_code", "month", "basedt", "music_rank").distinct()
-    pieces = foreign.select("country_code", "month", "basedt", "music_rank",
-                            F.explode(credit_pieces("artist_name")).alias("piece"))
-    hits = pieces.withColumn("artist_key", artist_key("piece")).join(home_set, "artist_key", "left_semi").select(
-        "country_code", "month", "basedt", "music_rank").distinct().withColumn("home", F.lit(1))
-    flagged = positions.join(hits, ["country_code", "month", "basedt", "music_rank"], "left")
+    matched = matching_credits(foreign, home_set).withColumn("home", F.lit(1))
+    flagged = foreign.join(matched, "artist_name", "left").groupBy("country_code", "month", "basedt", "music_rank").agg(
+        F.max("home").alias("home"))
     per = flagged.groupBy("country_code", "month").agg(
         F.count(F.lit(1)).cast("long").alias("positions"),
         F.count(F.col("home")).cast("long").alias("home_positions"))
