@@ -182,15 +182,18 @@ def apply_staged(store: ChartStore, conformed: DataFrame, sources=ALL_SOURCES,
     batches holding them; a batch whose rows arrive in pieces is thus
     reapplied whole each time more of it arrives.
     """
-    batches = staged_batches(conformed)
     for source in sources:
-        rows = batches.filter(F.col("source") == source)
         weeks = None
+        subset = conformed.filter(F.col("source") == source)
         if base is not None:
-            mine = conformed.filter(F.col("source") == source).join(touched_batches, "batch_id", "left_semi")
+            mine = subset.join(touched_batches, "batch_id", "left_semi")
             weeks = mine.select("basedt").distinct()
-            if source != APPEND_SOURCE:
-                rows = null_safe_join(rows, weeks, ["basedt"], "left_semi")
+            # Only batches holding a touched week matter, but each of them whole.
+            holders = null_safe_join(subset, weeks, ["basedt"], "left_semi").select("batch_id").distinct()
+            subset = subset.join(holders, "batch_id", "left_semi")
+        rows = staged_batches(subset)
+        if base is not None and source != APPEND_SOURCE:
+            rows = null_safe_join(rows, weeks, ["basedt"], "left_semi")
         if source in REPLACE_SOURCES:
             new_rows = fit_to_table(replace_periods(rows.select("batch_id", "_order", *ROW_COLUMNS), ["basedt"]), source)
             if base is None:

@@ -191,38 +191,62 @@ def status_from_yields(yields: DataFrame, markets: DataFrame) -> DataFrame:
 STAGED_KEY = "batch_id"
 
 
+BUCKETS = 64  # staged batches are spread over this many buckets of landed and validated rows
+
+
+def _bucket(col: str = STAGED_KEY) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
 def stream_staged_rows(spark: SparkSession, data_dir: str, work: str, files_per_trigger: int | None = None,
                        staged_path: str | None = None) -> ChartStore:
-    """Stream staged rows into a store started from ``data_dir``; resumable from ``work``."""
+    """Stream staged rows into a store started from ``data_dir``; resumable from ``work``.
+
+    Landed rows and their validation are kept per bucket of batch ids. A
+    micro-batch re-validates only the buckets of the batches it touched (a
+    batch is validated as a whole, since its key check spans all its rows),
+    and reloads only the weeks those batches hold.
+    """
     store = ChartStore(spark, os.path.join(work, "tables"))
     if not os.path.exists(os.path.join(work, "tables")):
         store.initialize_from(data_dir, ALL_SOURCES)
-    landed = Landed(spark, os.path.join(work, "landed"), STAGED_SCHEMA)
-    quarantine = Landed(spark, os.path.join(work, "quarantine"), conform_rows_schema())
+    landed_path = os.path.join(work, "landed")
+    conformed_path = os.path.join(work, "conformed")
+    landed_schema = T.StructType(STAGED_SCHEMA.fields + [T.StructField("_bucket", T.IntegerType()),
+                                                         T.StructField(BATCH_COL, T.LongType())])
+    conformed_schema = T.StructType(conform_rows_schema().fields + [T.StructField("_bucket", T.IntegerType())])
     base = {s: read_chart(spark, data_dir, s) for s in ALL_SOURCES}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        landed.record(batch, batch_id)
+        (batch.withColumn("_bucket", _bucket()).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket", BATCH_COL).parquet(landed_path))
         touched = batch.select(STAGED_KEY).distinct()
-        conformed = conformed_all(landed)
-        quarantine.record(conformed.filter(~F.col("valid")).join(touched, STAGED_KEY, "left_semi"), batch_id)
-        loads.apply_staged(store, conformed, ALL_SOURCES, base=base, touched_batches=touched)
+        buckets = [r["_bucket"] for r in touched.select(_bucket().alias("_bucket")).distinct().collect()]
+        rows = read_typed(spark, landed_path, landed_schema).filter(F.col("_bucket").isin(buckets))
+        conformed = conform_rows(rows.drop("_bucket", BATCH_COL))
+        (conformed.withColumn("_bucket", _bucket()).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(conformed_path))
+        validated = read_typed(spark, conformed_path, conformed_schema).drop("_bucket")
+        loads.apply_staged(store, validated, ALL_SOURCES, base=base, touched_batches=touched)
 
     stream = read_stream(spark, staged_path or table_path(data_dir, "staged_rows"), STAGED_SCHEMA, files_per_trigger)
     _run(stream, apply, os.path.join(work, "checkpoint"))
     return store
 
 
+def quarantined(work: str, spark: SparkSession) -> DataFrame:
+    """Rows the staged stream rejected, with their reason."""
+    schema = T.StructType(conform_rows_schema().fields + [T.StructField("_bucket", T.IntegerType())])
+    return read_typed(spark, os.path.join(work, "conformed"), schema).filter(~F.col("valid")).drop("_bucket")
+
+
 def streaming_load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staged batches as they arrive, each exactly once; the four tables once all rows are in."""
     work = new_work_dir(spark, "streaming_load_staged")
     return stream_staged_rows(spark, data_dir, work).tables(ALL_SOURCES)
 
 
-def conformed_all(landed: Landed) -> DataFrame:
-    return conform_rows(landed.read())
-
-
 def conform_rows_schema() -> T.StructType:
     return T.StructType([
         T.StructField("batch_id", T.LongType()), T.StructField("source", T.StringType()),
