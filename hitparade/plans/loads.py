@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hitparade.operators.conform import conform_rows, fit_to_table
 from hitparade.operators.merge import merge_counts, null_safe_join, replace_periods, upsert_keys
 from hitparade.schemas import ALL_SOURCES, MARKET_SOURCE
-from hitparade.session import new_work_dir
+from hitparade.session import materialize, new_work_dir
 from hitparade.sinks.store import ChartStore
 from hitparade.sources import pages as landing
 from hitparade.sources.extract import extract_pages
@@ -111,6 +111,8 @@ def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame
     With ``base``, the touched weeks are recomputed from the base rows and all
     batches holding them, so repeated incremental merges equal one merge.
     """
+    # The batches feed both the counts and the merge; compute them (page parsing included) once.
+    batches = materialize(batches)
     stored = store.read(MARKET_SOURCE) if base is None else base
     counts = merge_counts(stored.select(*MARKET_KEY), batches, MARKET_KEY)
     counts_path = os.path.join(store.root, "_merge_counts")
