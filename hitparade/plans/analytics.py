@@ -18,6 +18,7 @@ from hitparade.functions.dates import (
     add_months, as_date, format_key, format_month, month_distance, month_start, monday_on_or_before,
     parse_basedt,
 )
+from hitparade.functions.labels import rank_label
 from hitparade.functions.scoring import hundredths_to_double, rank_points, rounded_mean_hundredths
 from hitparade.operators.calendar import week_calendar
 from hitparade.operators.canonical import canonicalize
@@ -138,7 +139,7 @@ def recent_rank_history_of(entries: DataFrame, as_of, months: int = 6) -> DataFr
     return joined.select(
         F.upper("source").alias("data_source"), "basedt", "base_dt_str", "music_name", "artist_name",
         "music_rank", rank_points("music_rank").alias("music_rank_point"),
-        F.concat(F.col("music_rank").cast("string"), F.lit("등")).alias("music_rank_str"))
+        rank_label("music_rank").alias("music_rank_str"))
 
 
 def monthly_champions_of(entries: DataFrame, as_of) -> DataFrame:

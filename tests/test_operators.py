@@ -81,3 +81,20 @@ def test_star_edges_link_groups_without_pairs(spark):
     members = spark.createDataFrame([("g", f"m{i}") for i in range(50)] + [("h", "m0"), ("h", "z")], "grp string, id string")
     edges = star_edges(members, ["grp"])
     assert edges.count() == 49 + 1
+
+
+def test_period_keys_and_labels(spark):
+    import datetime as dt
+
+    from hitparade.functions.labels import (
+        period_key, provider_chart_date, rank_label, stored_chart_date, week_label)
+    df = spark.createDataFrame([(dt.date(2025, 6, 4), 7), (dt.date(2025, 1, 1), None)], "d date, r int")
+    rows = df.select(period_key("d", "D").alias("day"), period_key("d", "W").alias("week"),
+                     period_key("d", "M").alias("month"), stored_chart_date("d").alias("stored"),
+                     provider_chart_date("d").alias("shown"), rank_label("r").alias("label"),
+                     week_label("d", F.lit(1)).alias("wl")).collect()
+    assert tuple(rows[0])[:3] == ("20250604", "20250602", "20250601")
+    assert rows[0].stored == dt.date(2025, 5, 28) and rows[0].shown == dt.date(2025, 5, 31)
+    assert rows[0].label == "7등" and rows[1].label is None
+    assert rows[0].wl == "2025년 06월 1주차"
+    assert tuple(rows[1])[:3] == ("20250101", "20241230", "20250101")
