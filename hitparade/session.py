@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stored pages are up to ~110 kB each; smaller Arrow batches keep a task's
+    # page batch near 100 MB instead of ~1 GB at the default 10,000 rows.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
 }
 
