@@ -25,6 +25,7 @@ from hitparade.operators.canonical import canonicalize
 from hitparade.operators.credits import artist_key, credit_pieces
 from hitparade.operators.ranking import rank_within, top_k_with_ties, winners_with_ties
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
+from hitparade.session import materialize
 from hitparade.sources.tables import read_chart, read_rules, scan_charts_from, tag_source, union_sources
 
 # The date the published analytics are pinned to unless a caller passes one.
@@ -153,7 +154,9 @@ def monthly_champions_of(entries: DataFrame, as_of) -> DataFrame:
                          rank_points("music_rank").alias("score"))
     means = scored.groupBy("week", "music_name", "artist_name").agg(
         rounded_mean_hundredths(F.sum("score"), F.count("score")).alias("score_h"))
-    winners = winners_with_ties(means, ["week"], "score_h")
+    # Every market counts here, so a week's songs grow with the markets: the
+    # winners come from a per-week maximum joined back, over means computed once.
+    winners = winners_with_ties(materialize(means), ["week"], "score_h")
     wins = winners.groupBy(format_month("week").alias("month"), "music_name", "artist_name").agg(
         F.count(F.lit(1)).alias("top1_count"), month_start(F.min("week")).alias("month_date"))
     # One-row anchor: the first month with a winner. A single row is safe to broadcast.
