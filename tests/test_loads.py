@@ -139,3 +139,12 @@ def test_upsert_matches_sequential_replay(spark, folder):
 def test_loads_are_idempotent(spark, folder):
     first = rows_of(loads.load_staged_batches(spark, folder))
     assert rows_of(loads.load_staged_batches(spark, folder)) == first
+
+
+def test_published_views_count_their_rows(spark, sf0001):
+    from hitparade.plans import analytics
+    counts = {r.view_name: r.row_count for r in analytics.publish_analytics_views(spark, sf0001).collect()}
+    assert counts["all_chart_byperiod"] == analytics.weekly_composite_chart(spark, sf0001).count()
+    assert counts["integrated_chart_summary"] == analytics.all_time_leaderboard(spark, sf0001).count()
+    assert counts["top1_monthly_chart"] == spark.table("top1_monthly_chart").count()
+    assert len(counts) == 7

@@ -63,3 +63,12 @@ def test_staged_stream_with_straddling_batches(spark, sf0001):
     store = stream_staged_rows(spark, sf0001, work, files_per_trigger=1, staged_path=landing)
     assert rows_of(store.tables(ALL_SOURCES)) == rows_of(loads.load_staged_batches(spark, sf0001))
     assert rows_of(scan_charts_from(spark, sf0001)) != rows_of(store.tables(ALL_SOURCES))
+
+
+def test_streaming_status_and_composite_equal_batch(spark, sf0001):
+    from hitparade.plans.analytics import weekly_composite_chart_of
+    from hitparade.plans.ingest import ingest_status
+    from hitparade.streaming.landing import ingest_landed_pages, streaming_composite_chart, streaming_ingest_status
+    assert rows_of(streaming_ingest_status(spark, sf0001)) == rows_of(ingest_status(spark, sf0001))
+    final_tables = ingest_landed_pages(spark, sf0001)
+    assert rows_of(streaming_composite_chart(spark, sf0001)) == rows_of(weekly_composite_chart_of(final_tables))
