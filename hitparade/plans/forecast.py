@@ -78,6 +78,7 @@ def number_one_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = [["music_rank"], ["music_rank", "prev_cell"], ["music_rank", "prev_cell", "ones_cell"]]
     overall, tables = _smoothed_rates(train, levels, "label")
     scored = test.withColumn("rate", F.lit(float(overall)))
+    # Cells are bounded (rank 1-10 x previous rank 1-11 x weeks at one 0-4), so the rate tables are tiny.
     for keys, table in zip(levels, tables):
         scored = scored.join(F.broadcast(table), keys, "left")
         smoothed = (F.col("hits") + PRIOR_WEIGHT * F.col("rate")) / (F.col("n") + PRIOR_WEIGHT)

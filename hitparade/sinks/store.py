@@ -49,6 +49,8 @@ class ChartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Week partitions this object wrote; only these may later be emptied.
+        self._written: set[tuple[str, str | None]] = set()
 
     def path(self, source: str) -> str:
         return os.path.join(self.root, f"{source}_chart")
@@ -90,17 +92,22 @@ class ChartStore:
     def replace_weeks(self, source: str, rows: DataFrame, weeks: DataFrame) -> None:
         """Make ``rows`` the whole content of the weeks listed in ``weeks`` (a ``basedt`` column).
 
-        Weeks left without rows lose their partition. Only the week keys (a
-        handful per load) are brought to the driver, never rows.
+        A week left without rows loses its partition if this store object
+        wrote that partition earlier in the same run (partitions it did not
+        write are never removed). Only week keys (a handful per load) are
+        brought to the driver, never rows.
         """
         staging = self._staging()
         cols = [f.name for f in table_schema(source).fields]
         rows.select(*cols).write.mode("overwrite").parquet(staging)
         staged = read_typed(self.spark, staging, table_schema(source))
         self._write(staged, source, "overwrite")
-        emptied = weeks.select("basedt").distinct().join(staged.select("basedt").distinct(), "basedt", "left_anti")
+        written = staged.select("basedt").distinct()
+        self._written.update((source, r["basedt"]) for r in written.collect())
+        emptied = weeks.select("basedt").distinct().join(written, "basedt", "left_anti")
         for row in emptied.collect():
-            self._drop_week(source, row["basedt"])
+            if (source, row["basedt"]) in self._written:
+                self._drop_week(source, row["basedt"])
 
     def _drop_week(self, source: str, basedt) -> None:
         jvm = self.spark.sparkContext._jvm
