@@ -58,6 +58,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], score: str, out: str = "rank
     if bounded_groups and keys:
         w = Window.partitionBy(*keys).orderBy(_order(score, descending, nulls_first))
         return df.withColumn(out, (F.dense_rank() if dense else F.rank()).over(w).cast("int"))
+    if materialized:
+        df = materialize(df)
     ranks = score_ranks(df, keys, score, descending, nulls_first)
     ranks = ranks.select(*[F.col(k).alias(f"_k_{k}") for k in keys + [score]],
                          F.col("dense_rank" if dense else "rank").alias(out))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import (
-    add_months, as_date, format_key, format_month, month_distance, month_start, monday_on_or_before,
+    add_months, as_date, format_month, month_distance, month_start, monday_on_or_before,
     parse_basedt,
 )
 from hitparade.functions.labels import rank_label

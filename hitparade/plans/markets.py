@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import format_month, parse_basedt
-from hitparade.operators.credits import artist_key, credit_pieces, split_artist_credits
+from hitparade.operators.credits import artist_key, split_artist_credits
 from hitparade.operators.ranking import rank_within, top_k_with_ties
 from hitparade.plans.analytics import REPORT_DATE, home_artist_set, matching_credits
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
