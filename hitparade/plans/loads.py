@@ -6,8 +6,9 @@
   and artist, new keys are inserted, nothing is deleted.
 
 Every job works on a :class:`~hitparade.sinks.store.ChartStore`. The job forms
-that take ``(spark, data_dir)`` start a fresh store under the session's
-checkpoint folder from the stored tables, apply the load, and return the tables
+that take ``(spark, data_dir)`` open a fresh store under the session's
+checkpoint folder on top of the stored tables (nothing is copied; the store
+holds only the weeks the load rewrites), apply the load, and return the tables
 as they stand afterwards.
 """
 
@@ -36,7 +37,7 @@ MARKET_ROW_COLUMNS = ["basedt", "country_code", "music_id", "music_name", "music
 
 
 def open_store(spark: SparkSession, data_dir: str, job: str, sources=ALL_SOURCES) -> ChartStore:
-    """A fresh store for one run, started from the stored tables in ``data_dir``."""
+    """A fresh store for one run, overlaying the stored tables in ``data_dir``."""
     return ChartStore(spark, new_work_dir(spark, job)).initialize_from(data_dir, sources)
 
 

@@ -10,6 +10,11 @@ overwrites the partitions of its own ``load_id``, so replaying a load (after a
 restart, or a replayed micro-batch) rewrites the same partitions instead of
 adding rows: each id is appended at most once without a separate ledger.
 
+A store can sit on top of a base folder of stored tables: its own folder then
+holds only the weeks loads rewrote (and the appended loads), and reading a
+table overlays those weeks on the base. Starting a store therefore copies
+nothing, and a load costs what it touches, not the size of the table.
+
 A write is repeatable: applying the same load twice leaves the same table.
 Concurrent readers may briefly see a partition being replaced, which is
 weaker than a transactional table format.
@@ -25,9 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitparade.schemas import table_schema
+from hitparade.operators.merge import null_safe_join
 from hitparade.sources.tables import read_chart, read_typed, tag_source
 
 APPEND_SOURCES = ("bugs",)
+EMPTIED_SCHEMA = T.StructType([T.StructField("basedt", T.StringType())])
 
 
 def partition_columns(source: str) -> list[str]:
@@ -49,6 +56,7 @@ class ChartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.base_dir: str | None = None
         # Week partitions this object wrote; only these may later be emptied.
         self._written: set[tuple[str, str | None]] = set()
 
@@ -68,15 +76,35 @@ class ChartStore:
         (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_columns(source)).parquet(self.path(source)))
 
-    def initialize_from(self, data_dir: str, sources) -> "ChartStore":
-        """Start the tables from stored chart tables, partitioned by week."""
-        for source in sources:
-            self._write(read_chart(self.spark, data_dir, source), source, "overwrite")
+    def initialize_from(self, data_dir: str, sources=None) -> "ChartStore":
+        """Use the stored chart tables in ``data_dir`` as the base the store's own weeks overlay."""
+        self.base_dir = data_dir
         return self
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+    def _emptied_path(self, source: str) -> str:
+        return os.path.join(self.root, "_emptied", source)
+
     def read(self, source: str) -> DataFrame:
+        """The table as it stands: the store's own weeks (and appended loads) over the base rows."""
         cols = [f.name for f in table_schema(source).fields]
-        return read_typed(self.spark, self.path(source), storage_schema(source)).select(*cols)
+        base = read_chart(self.spark, self.base_dir, source) if self.base_dir else None
+        if not self._exists(self.path(source)):
+            return base if base is not None else self.spark.createDataFrame([], table_schema(source))
+        own = read_typed(self.spark, self.path(source), storage_schema(source))
+        if base is None:
+            return own.select(*cols)
+        if source in APPEND_SOURCES:
+            return base.unionByName(own.select(*cols))
+        replaced = own.select("basedt")
+        if self._exists(self._emptied_path(source)):
+            replaced = replaced.unionByName(read_typed(self.spark, self._emptied_path(source), EMPTIED_SCHEMA))
+        kept = null_safe_join(base, replaced.distinct(), ["basedt"], "left_anti")
+        return kept.unionByName(own.select(*cols))
 
     def read_tagged(self, source: str) -> DataFrame:
         return tag_source(self.read(source), source)
@@ -105,6 +133,8 @@ class ChartStore:
         written = staged.select("basedt").distinct()
         self._written.update((source, r["basedt"]) for r in written.collect())
         emptied = weeks.select("basedt").distinct().join(written, "basedt", "left_anti")
+        # An emptied week hides its base rows; its own partition goes if this object wrote it.
+        emptied.select(F.col("basedt").cast("string")).write.mode("append").parquet(self._emptied_path(source))
         for row in emptied.collect():
             if (source, row["basedt"]) in self._written:
                 self._drop_week(source, row["basedt"])
@@ -123,6 +153,8 @@ class ChartStore:
 
     def loaded_ids(self, source: str) -> DataFrame:
         """Ids already appended to an append-only table."""
+        if not self._exists(self.path(source)):
+            return self.spark.createDataFrame([], "load_id long")
         stored = read_typed(self.spark, self.path(source), storage_schema(source))
         return stored.select("load_id").filter(F.col("load_id").isNotNull()).distinct()
 
