@@ -98,3 +98,26 @@ def test_period_keys_and_labels(spark):
     assert rows[0].label == "7등" and rows[1].label is None
     assert rows[0].wl == "2025년 06월 1주차"
     assert tuple(rows[1])[:3] == ("20250101", "20241230", "20250101")
+
+
+def test_song_clusters_link_ids_and_canonical_names(spark, tmp_path):
+    """Made-up rows: ids link spellings within a service, canonical names link across services."""
+    from hitparade.plans.identity import song_identity_clusters
+    from tests.test_loads import CHART, MARKET, RULES, write
+
+    d = str(tmp_path)
+    write(d, "billboard_chart", CHART, [("20250602", None, "Song", 1, "ROSE"), ("20250602", None, "Other", 2, "X")])
+    write(d, "bugs_chart", CHART, [("20250602", "7", "Song", 1, "로제(ROSE)"), ("20250609", "7", "Song (Live)", 1, "로제(ROSE)"),
+                                   ("20250602", "", "Lonely", 2, "Y"), ("20250602", None, None, 3, "Z")])
+    write(d, "genie_chart", CHART, [("20250602", "None", "Solo", 1, "W")])
+    write(d, "spotify_chart", MARKET, [("20250602", "US", "t", "Song", 1, "Rose")])
+    write(d, "alias_rules", RULES, [("bugs", "artist", 10, "로제(ROSE)", None, "로제 (ROSE)"),
+                                    ("billboard", "artist", 10, "ROSE", None, "로제 (ROSE)")])
+    got = {(r.source, r.music_name, r.artist_name): (r.root_source, r.root_music_name, r.cluster_size)
+           for r in song_identity_clusters(spark, d).collect()}
+    # billboard 'Song'/'ROSE' and bugs 'Song' share a canonical name; bugs 'Song (Live)' shares bugs id 7.
+    assert got[("bugs", "Song (Live)", "로제(ROSE)")] == ("billboard", "Song", 3)
+    assert got[("billboard", "Song", "ROSE")] == ("billboard", "Song", 3)
+    assert got[("spotify", "Song", "Rose")] == ("spotify", "Song", 1)
+    assert got[("bugs", "Lonely", "Y")] == ("bugs", "Lonely", 1)
+    assert ("bugs", None, "Z") not in got and len(got) == 7
