@@ -121,3 +121,36 @@ def test_song_clusters_link_ids_and_canonical_names(spark, tmp_path):
     assert got[("spotify", "Song", "Rose")] == ("spotify", "Song", 1)
     assert got[("bugs", "Lonely", "Y")] == ("bugs", "Lonely", 1)
     assert ("bugs", None, "Z") not in got and len(got) == 7
+
+
+def test_collab_components_match_union_find(spark, sf0001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from hitparade.plans.identity import artist_collab_components
+
+    credits = set(pq.read_table(os.path.join(sf0001, "spotify_chart.parquet"), columns=["artist_name"])
+                  .column("artist_name").to_pylist())
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for credit in credits:
+        pieces = [p.strip(" ").upper() for p in (credit or "").split(",")]
+        pieces = [p for p in pieces if p]
+        for p in pieces:
+            parent.setdefault(p, p)
+        for p in pieces[1:]:
+            a, b = find(pieces[0]), find(p)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for a in parent:
+        groups.setdefault(find(a), []).append(a)
+    expected = {a: (min(g), len(g)) for g in groups.values() for a in g}
+    got = {r.artist: (r.root, r.size) for r in artist_collab_components(spark, sf0001).collect()}
+    assert got == expected
