@@ -119,18 +119,24 @@ def song_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chart, week and song: rank, the previous week's rank and new / re-entry / up / down / same."""
-    moved = movements(song_weeks(scan_charts_from(spark, data_dir)))
-    return moved.select(*CHART, format_key("week").alias("basedt"), *SONG, "music_rank", "prev_rank", "movement")
+    """Per distinct chart row: the song's rank 7 days earlier and new / re-entry / up / down / same."""
+    moved = movements(scan_charts_from(spark, data_dir))
+    return moved.select(*CHART, "basedt", "music_rank", *SONG, "prev_rank", "movement")
 
 
 def chart_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chart and week: songs entering the chart for the first time and the best debut position."""
+    """Per chart and week: songs entering the chart for the first time and the best debut position.
+
+    Songs are grouped first (a NULL name is a song too), then counted per week;
+    weeks without debuts keep a row with 0.
+    """
     moved = weekly_rank_movement(spark, data_dir)
     is_new = F.col("movement") == "new"
-    return moved.groupBy(*CHART, "basedt").agg(
-        F.count(F.when(is_new, F.lit(1))).cast("long").alias("debuts"),
-        F.min(F.when(is_new, F.col("music_rank"))).alias("best_debut_rank"))
+    per_song = moved.groupBy(*WEEK, *SONG).agg(
+        F.max(is_new).alias("_new"), F.min(F.when(is_new, F.col("music_rank"))).alias("_debut_rank"))
+    return per_song.groupBy(*WEEK).agg(
+        F.count(F.when(F.col("_new"), F.lit(1))).cast("long").alias("debuts"),
+        F.min("_debut_rank").alias("best_debut_rank"))
 
 
 def number_one_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,3 +154,30 @@ def test_collab_components_match_union_find(spark, sf0001):
     expected = {a: (min(g), len(g)) for g in groups.values() for a in g}
     got = {r.artist: (r.root, r.size) for r in artist_collab_components(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_movements_per_row_against_hand_labels(spark):
+    from hitparade.operators.runs import movements
+    cols = "source string, country_code string, basedt string, music_rank int, music_name string, artist_name string"
+    rows = [
+        ("bugs", None, "20240101", 5, "a", "x"),
+        ("bugs", None, "20240101", 5, "a", "x"),    # repeated row: kept once
+        ("bugs", None, "20240108", 3, "a", "x"),
+        ("bugs", None, "20240108", 9, "a", "x"),    # the same song twice in one week
+        ("bugs", None, "20240122", 4, "a", "x"),    # back after a missing week
+        ("bugs", None, "20240129", 4, "a", "x"),
+        ("bugs", None, "20240108", 1, None, "x"),   # a NULL title is a song of its own
+        ("bugs", None, "20240115", None, "a", "x"),  # no rank: left out
+        ("bugs", None, "2024011", 2, "a", "x"),     # not a yyyyMMdd date: left out
+        ("spotify", "us", "20240108", 7, "a", "x"),  # another chart starts fresh
+    ]
+    got = {tuple(r) for r in movements(spark.createDataFrame(rows, cols)).collect()}
+    assert got == {
+        ("bugs", None, "20240101", 5, "a", "x", None, "new"),
+        ("bugs", None, "20240108", 3, "a", "x", 5, "up"),
+        ("bugs", None, "20240108", 9, "a", "x", 5, "down"),
+        ("bugs", None, "20240122", 4, "a", "x", None, "re-entry"),
+        ("bugs", None, "20240129", 4, "a", "x", 4, "same"),
+        ("bugs", None, "20240108", 1, None, "x", None, "new"),
+        ("spotify", "us", "20240108", 7, "a", "x", None, "new"),
+    }
