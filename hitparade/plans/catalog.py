@@ -7,7 +7,7 @@ their columns (which keeps NULL groups) and the groups are then counted, since
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import format_key, parse_basedt
@@ -103,19 +103,18 @@ def canonical_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career of every song on every chart: weeks on chart, peak, weeks at peak, first and last week.
 
-    Three aggregations, each on a smaller input: the best rank per week, the
-    weeks per best rank, and per song the smallest (rank, weeks) pair, which is
-    the peak with its number of weeks.
+    The best rank per week is aggregated first (repeats count once); the peak
+    is then a window minimum over the song's weeks on the chart, and the final
+    aggregation reuses that window's chart-and-song partitioning, so the plan
+    shuffles twice. A window holds one song's weeks on one chart.
     """
     entries = scan_charts_from(spark, data_dir).filter(F.col("music_rank").isNotNull())
     weekly = entries.groupBy(*CHART, *SONG, "basedt").agg(F.min("music_rank").alias("best"))
-    by_best = weekly.groupBy(*CHART, *SONG, "best").agg(
-        F.count(F.lit(1)).alias("n"), F.min("basedt").alias("first"), F.max("basedt").alias("last"))
-    per_song = by_best.groupBy(*CHART, *SONG).agg(
-        F.sum("n").cast("long").alias("weeks_on_chart"), F.min(F.struct("best", "n")).alias("_peak"),
-        F.min("first").alias("first_week"), F.max("last").alias("last_week"))
-    return per_song.select(*CHART, *SONG, "weeks_on_chart", F.col("_peak.best").alias("peak_rank"),
-                           F.col("_peak.n").cast("long").alias("weeks_at_peak"), "first_week", "last_week")
+    marked = weekly.withColumn("_peak", F.min("best").over(Window.partitionBy(*CHART, *SONG)))
+    return marked.groupBy(*CHART, *SONG).agg(
+        F.count(F.lit(1)).alias("weeks_on_chart"), F.min("best").alias("peak_rank"),
+        F.count(F.when(F.col("best") == F.col("_peak"), F.lit(1))).alias("weeks_at_peak"),
+        F.min("basedt").alias("first_week"), F.max("basedt").alias("last_week"))
 
 
 def weekly_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
