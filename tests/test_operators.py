@@ -181,3 +181,14 @@ def test_movements_per_row_against_hand_labels(spark):
         ("bugs", None, "20240108", 1, None, "x", None, "new"),
         ("spotify", "us", "20240108", 7, "a", "x", None, "new"),
     }
+
+
+def test_movements_shuffle_once(spark, sf0001):
+    from hitparade.operators.runs import movements
+    from hitparade.sources.tables import scan_charts_from
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        movements(scan_charts_from(spark, sf0001)).explain()
+    assert out.getvalue().count("Exchange hashpartitioning") == 1
