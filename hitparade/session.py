@@ -77,3 +77,15 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df, name: str):
+    """``df`` written as Parquet to the shared work folder and read again.
+
+    Like a checkpoint this cuts the lineage, so retries after a lost executor read
+    the files; unlike one it computes the rows once, compresses them, and gives
+    the planner measured sizes.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
