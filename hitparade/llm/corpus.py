@@ -1,10 +1,9 @@
-"""Reads of the stored text tables and tables that a job writes on its way."""
+"""Reads of the stored text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitparade.session import new_work_dir
 from hitparade.sources.tables import table_path
 
 
@@ -12,14 +11,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared work folder and read again.
-
-    Cuts the lineage: later steps, retries after a lost executor included, read
-    the files instead of computing the rows anew. The sizes of the files also
-    let the planner choose joins by measured size.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,16 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitparade.llm import shingles
-from hitparade.llm.corpus import read_table, written
+from hitparade.llm.corpus import read_table
 from hitparade.llm.shingles import find_words, hash_shingles, hash_words, mix, text_bytes, text_slices
 from hitparade.operators.graph import connected_components
+from hitparade.session import written
 from hitparade.tasks import ship_by_value
 
 SIMILARITY = 0.8
 #: 24 bands of 5 slots: a pair at similarity 0.8 shares a band with probability 0.9999, one at 0.3 with 0.06.
 BANDS, ROWS = 24, 5
-#: Rounds that look for further links in buckets still holding several classes.
-ROUNDS = 3
+#: Further heads, drawn at random, that members of a bucket still holding several classes are compared with.
+MORE_HEADS = 4
+#: Pairs whose signatures agree on fewer slots are not compared in full. At similarity 0.8 the agreeing share
+#: has a standard deviation of 0.037, so this is five of them below.
+LEAST_AGREEMENT = 0.62
 
 
 def first_arrivals(element: np.ndarray, weight: np.ndarray, text: np.ndarray, n_texts: int, slots: int) -> np.ndarray:
@@ -56,10 +60,10 @@ def first_arrivals(element: np.ndarray, weight: np.ndarray, text: np.ndarray, n_
     return winner.reshape(n_texts, slots)
 
 
-def _band_keys(texts: pa.Array) -> pa.Array:
-    """Per text one number for each band, or null for a text without words."""
+def _sign(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Per text one number for each band (null for a text without words) and the low byte of every slot."""
     data, offsets = text_bytes(texts)
-    keys, has_words = [], []
+    keys, has_words, low = [], [], [np.zeros(0, np.uint8)]
     for i, j in text_slices(offsets):
         starts, ends, firsts = find_words(data, offsets[i:j + 1])
         shingle, text = hash_shingles(hash_words(data, starts, ends), firsts)
@@ -73,43 +77,56 @@ def _band_keys(texts: pa.Array) -> pa.Array:
         key = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (j - i, BANDS))
         for r in range(ROWS):
             key = mix(key + slots[:, :, r])
+        low.append(slots.astype(np.uint8).reshape(-1))
         keys.append(key.reshape(-1))
         has_words.append(np.diff(firsts) > 0)
     flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
     known = np.concatenate(has_words) if has_words else np.zeros(0, bool)
     flat = flat.reshape(-1, BANDS)[known].reshape(-1)
     ends = np.concatenate([[0], np.cumsum(known * BANDS)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~known, False)), pa.array(flat))
+    bands = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~known, False)), pa.array(flat))
+    slots = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BANDS * ROWS), len(texts), [None, pa.py_buffer(np.concatenate(low))])
+    return bands, slots.cast(pa.binary())
 
 
 def _signatures(batches):
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([batch.column(0), _band_keys(batch.column(1))], names=["digest", "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), *_sign(batch.column(1))], names=["digest", "bands", "slots"])
 
 
-def _verified(batches):
-    """Pairs whose shingle sets reach the threshold; the set of a text met again in the next row is kept."""
-    last: dict[int, tuple[int, np.ndarray]] = {}
+def _promising(batches):
+    """Pairs whose signatures agree often enough to be worth an exact comparison."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for k in (2, 3))
+        yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
+
+
+def _shingle_sets(nodes: np.ndarray, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Shingle sets of the texts, one for each run of rows with the same node, and the set of each row."""
+    new = np.append(True, nodes[1:] != nodes[:-1])
+    data, offsets = text_bytes(texts.filter(pa.array(new)))
+    sets: list[np.ndarray] = []
+    for i, j in text_slices(offsets):
+        starts, ends, firsts = find_words(data, offsets[i:j + 1])
+        shingle, text = hash_shingles(hash_words(data, starts, ends), firsts)
+        sets += [np.unique(x) for x in np.split(shingle, np.searchsorted(text, np.arange(1, j - i)))]
+    return sets, np.cumsum(new) - 1
 
-    def sets(side: int, node: int, text: str) -> np.ndarray:
-        if side not in last or last[side][0] != node:
-            data, offsets = text_bytes(pa.array([text]))
-            starts, ends, firsts = find_words(data, offsets)
-            last[side] = node, np.unique(hash_shingles(hash_words(data, starts, ends), firsts)[0])
-        return last[side][1]
 
+def _verified(batches):
+    """Pairs whose shingle sets reach the threshold."""
     for batch in batches:
-        src, dst = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        kept = []
-        for i, (a, b) in enumerate(zip(src, dst)):
-            x, y = sets(0, a, batch.column(2)[i].as_py()), sets(1, b, batch.column(3)[i].as_py())
-            if min(len(x), len(y)) < SIMILARITY * max(len(x), len(y)):
-                continue
-            both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-            if both >= SIMILARITY * (len(x) + len(y) - both):
-                kept.append(i)
-        yield pa.RecordBatch.from_arrays([pa.array([src[i] for i in kept], pa.int64()),
-                                          pa.array([dst[i] for i in kept], pa.int64())], names=["src", "dst"])
+        if not batch.num_rows:
+            continue
+        (x, at_x), (y, at_y) = (_shingle_sets(batch.column(k).to_numpy(), batch.column(k + 2)) for k in (0, 1))
+        kept = np.zeros(batch.num_rows, dtype=bool)
+        for i, (a, b) in enumerate(zip(at_x, at_y)):
+            n, small = len(x[a]) + len(y[b]), min(len(x[a]), len(y[b]))
+            if small >= SIMILARITY * (n - small):
+                merged = np.sort(np.concatenate([x[a], y[b]]), kind="stable")
+                both = np.count_nonzero(merged[1:] == merged[:-1])
+                kept[i] = both >= SIMILARITY * (n - both)
+        yield batch.select([0, 1]).filter(pa.array(kept))
 
 
 ship_by_value(shingles.__name__)
@@ -123,6 +140,9 @@ def _digest(text) -> F.Column:
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(src, dst)`` that are similar enough. A text that many pairs share is joined last,
     so it is not copied into a shuffle."""
+    a, b = (texts.select(F.col("node").alias(side), F.col("slots").alias(side + "_slots")) for side in ("src", "dst"))
+    pairs = pairs.join(a, "src").join(b, "dst").select("src", "dst", "src_slots", "dst_slots").mapInArrow(
+        _promising, "src long, dst long")
     src = texts.select(F.col("node").alias("src"), F.col("text").alias("src_text"))
     dst = texts.select(F.col("node").alias("dst"), F.col("text").alias("dst_text"))
     full = pairs.join(src, "src").join(dst, "dst").select("src", "dst", "src_text", "dst_text")
@@ -143,52 +163,51 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min("id").alias("text_id"), F.count(F.lit(1)).alias("copies")).withColumn(
         "node", F.monotonically_increasing_id()), "distinct-texts")
     bands = written(rows.select(_digest(F.col("text")).alias("digest"), "text").mapInArrow(
-        _signatures, "digest binary, bands array<long>").filter("bands is not null"), "signatures")
+        _signatures, "digest binary, bands array<long>, slots binary").filter("bands is not null"), "signatures")
     slots = bands.select("digest", F.explode("bands").alias("key")).distinct().join(
         distinct.select("digest", "node"), "digest").select("key", "node")
     shared = slots.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = written(slots.join(shared, "key"), "buckets")
 
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    pairs = _head_pairs(members.join(central, "node"), F.col("weight"))
-    wanted = members.select("node").distinct().join(distinct.select("node", "digest", "text_id"), "node")
+    pairs = _head_pairs(members.join(central, "node").withColumn("class", F.col("node")), [F.col("weight")])
+    wanted = members.select("node").distinct().join(distinct.select("node", "digest", "text_id"), "node").join(
+        bands.select("digest", "slots").dropDuplicates(["digest"]), "digest")
     texts = written(rows.withColumn("digest", _digest(F.col("text"))).join(
-        wanted.withColumnRenamed("text_id", "id"), ["digest", "id"]).dropDuplicates(["node"]).select("node", "text"),
+        wanted.withColumnRenamed("text_id", "id"), ["digest", "id"]).dropDuplicates(["node"]).select("node", "slots", "text"),
         "candidate-texts")
     links = _links(pairs, texts)
-    classes = connected_components(members.select("node"), links, "node")
-    for turn in range(ROUNDS):
-        open_buckets = members.join(classes, "node")
-        several = open_buckets.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        pairs = written(_head_pairs(open_buckets.join(several, "key"), F.xxhash64("node", F.lit(turn)), "component"),
-                        "more-pairs")
-        if pairs.isEmpty():
-            break
-        more = _links(pairs, texts)
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        classes = connected_components(members.select("node"), links, "node")
-
-    named = distinct.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = named.groupBy("component").agg(F.min("text_id").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = named.join(sizes, "component").select("digest", "text_id", "class_id", "class_size")
+    classes = _classes(links)
+    # A member may resemble others of its bucket but not the head. Buckets still holding several
+    # classes get more heads, and members are compared with those of other classes.
+    members = members.select("key", "node").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    several = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    more = _links(_head_pairs(members.join(several.select("key"), "key"),
+                              [F.xxhash64("node", F.lit(turn)) for turn in range(MORE_HEADS)]), texts)
+    if not more.isEmpty():
+        classes = _classes(links.unionByName(more))
+
+    named = distinct.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    sizes = named.groupBy("class").agg(F.min("text_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    named = named.join(sizes, "class").select("digest", "text_id", "class_id", "class_size")
     return rows.select("id", _digest(F.col("text")).alias("digest")).join(named, "digest").select(
         F.col("id").alias(id_col), "class_id", "class_size", "text_id")
 
 
-def _head_pairs(members: DataFrame, rank: F.Column, class_col: str | None = None) -> DataFrame:
-    """Each member of a bucket with the bucket's head: the member of highest rank.
+def _classes(links: DataFrame) -> DataFrame:
+    """``(node, class)`` of every linked text."""
+    ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
+    return written(connected_components(ends, links, "node").withColumnRenamed("component", "class"), "classes")
 
-    With ``class_col``, only members of another class than the head's are paired.
-    """
-    head = F.struct(rank.alias("rank"), F.col("node").alias("head"),
-                    (F.col(class_col) if class_col else F.col("node")).alias("head_class"))
-    heads = members.groupBy("key").agg(F.max(head).alias("top")).select("key", "top.head", "top.head_class")
-    other = F.col(class_col) != F.col("head_class") if class_col else F.col("node") != F.col("head")
-    return members.join(heads, "key").filter(other).select(
-        F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
+
+def _head_pairs(members: DataFrame, ranks: list[F.Column]) -> DataFrame:
+    """Each member of a bucket with the bucket's heads, the members highest by each rank, unless of its own class."""
+    heads = members.groupBy("key").agg(F.array(*[
+        F.max(F.struct(rank.alias("rank"), F.col("node").alias("node"), F.col("class").alias("class")))
+        for rank in ranks]).alias("heads"))
+    return members.join(heads, "key").select("node", "class", F.explode("heads").alias("head")).filter(
+        F.col("class") != F.col("head.class")).select(
+        F.col("node").alias("src"), F.col("head.node").alias("dst")).distinct()
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
