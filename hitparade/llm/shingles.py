@@ -28,14 +28,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 1."""
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP = _powers(_BASE, _BLOCK)
-_DOWN = _powers(pow(_BASE, -1, 2**64), _BLOCK)
+_UP = powers(_BASE, _BLOCK)
+_DOWN = powers(pow(_BASE, -1, 2**64), _BLOCK)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + _BLOCK - 1)))
         lo, hi = int(starts[i]), int(ends[j - 1])
         n = hi - lo
-        up, down = (_UP, _DOWN) if n < _BLOCK else (_powers(_BASE, n + 1), _powers(pow(_BASE, -1, 2**64), n + 1))
+        up, down = (_UP, _DOWN) if n < _BLOCK else (powers(_BASE, n + 1), powers(pow(_BASE, -1, 2**64), n + 1))
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_BYTES[data[lo:hi]] * up[:n], out=sums[1:])
         out[i:j] = (sums[ends[i:j] - lo] - sums[starts[i:j] - lo]) * down[starts[i:j] - lo]
