@@ -9,8 +9,8 @@ Anchors are first put into buckets by their q-gram. Each anchor stands for the
 range of 400-byte strings that it is the anchor of. A bucket is refined by the
 bucket identifiers of the q-grams at later and earlier offsets, as far as the
 strings of the range reach: ranges that agree throughout are repeated as a
-whole. Ranges that differ from others of their bucket are cut into parts, and the
-parts are refined in the same way, down to single strings. Ranges alone in their bucket
+whole. Ranges that differ from others of their bucket are cut into parts, which get
+buckets by the bytes that all their strings share, down to single strings. Ranges alone in their bucket
 leave at once, so every round handles only the ends of repeated passages.
 
 Buckets are only counted, never gathered, so a string that a third of all
@@ -34,7 +34,7 @@ from hitparade.tasks import ship_by_value
 
 #: Bytes of a string that counts as repeated, and of the q-grams of the first buckets. Longer q-grams give
 #: more anchors, but keep lines that many documents share from filling buckets when nothing longer repeats.
-LENGTH, GRAM = 400, 200
+LENGTH, GRAM = 400, 120
 #: Strings in a part of a range, from round to round; each number divides the one before it.
 PARTS = (40, 8, 1)
 _U = np.uint64
@@ -106,7 +106,7 @@ def _parts(size: int, before: int):
     def run(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column(6))
-            anchor, first, last, bucket = (batch.column(k).to_numpy() for k in range(1, 5))
+            anchor, first, last = (batch.column(k).to_numpy() for k in range(1, 4))
             found = []
             for row in range(batch.num_rows):
                 hashes = RangeHashes(data[offsets[row]:offsets[row + 1]])
@@ -116,8 +116,9 @@ def _parts(size: int, before: int):
                 at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
                 lo, hi, part = start[at], start[np.append(at[1:], len(start)) - 1], part[at]
                 key = hashes.of(lo - first[row], hi + LENGTH - first[row]) + (anchor[row] - lo).astype(np.uint64)
-                # Single strings are only compared as wholes: equal ones make a bucket of their own.
-                group = mix(part.astype(np.uint64) + np.uint64(int(bucket[row]) % 2**64)) if size > 1 else key
+                # All strings of a part hold its core; where the core is not repeated, neither is any of them.
+                core = anchor[row] - part * size - first[row]
+                group = mix(hashes.of(core, core - size + 1 + LENGTH) + part.astype(np.uint64))
                 found.append((np.full(len(lo), row), lo, hi, group.view(np.int64), mix(key).view(np.int64), part))
             rows, *rest = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 6
             taken = pa.array(rows, pa.int64())
@@ -163,7 +164,7 @@ def _removed(batches):
 ship_by_value(shingles.__name__)
 ship_by_value(__name__)
 
-RANGE = "digest binary, anchor long, first long, last long, bucket long"
+RANGE = "digest long, anchor long, first long, last long, bucket long"
 
 
 def _refined(ranges: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -188,13 +189,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A byte is removed if a string of 400 bytes covering it also starts anywhere else, in the same or
     another text; strings never cross texts. Repeated rows count as texts of their own, so a repeated
-    long text is removed from all of them. A null text is empty; texts under 400 bytes stay whole.
+    long text is removed from all of them. Texts are told apart by a 64-bit hash. A null text is empty; texts under 400 bytes stay whole.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
-        "digest", F.unhex(F.md5("text")))
-    anchors = written(rows.select("digest", "text").mapInArrow(_anchors, RANGE + ", whole long").withColumn(
-        "n", F.lit(1).cast("long")), "anchors")
-    repeated, open_ranges = _refined(anchors, "ranges")
+        "digest", F.xxhash64("text"))
+    anchors = written(rows.select("digest", "text").mapInArrow(_anchors, RANGE + ", whole long"), "anchors")
+    repeated, open_ranges = _refined(anchors.withColumn("n", F.lit(1).cast("long")), "ranges")
 
     # Only ends of repeated passages are still open: carry their bytes instead of whole texts.
     texts = rows.select("digest", "text").join(
