@@ -25,7 +25,6 @@ from hitparade.operators.canonical import canonicalize
 from hitparade.operators.credits import artist_key, credit_pieces
 from hitparade.operators.ranking import rank_within, top_k_with_ties, winners_with_ties
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
-from hitparade.session import materialize
 from hitparade.sources.tables import read_chart, read_rules, scan_charts_from, tag_source, union_sources
 
 # The date the published analytics are pinned to unless a caller passes one.
@@ -75,10 +74,14 @@ def unified_chart_of(entries: DataFrame, rules: DataFrame) -> DataFrame:
                        rank_points("music_rank").alias("score"), F.lower("source").alias("site_name"))
 
 
-def all_time_leaderboard_of(unified: DataFrame) -> DataFrame:
-    """Total points per canonical song, ranked globally; a NULL total ranks first."""
+def all_time_leaderboard_of(unified: DataFrame, materialized: bool = False) -> DataFrame:
+    """Total points per canonical song, ranked globally; a NULL total ranks first.
+
+    ``materialized`` writes the totals once instead of reading the charts for each side of the ranking;
+    a view must not, or it would keep showing the tables as they were.
+    """
     totals = unified.groupBy("music_name", "artist_name").agg(F.sum("score").cast("long").alias("total_score"))
-    ranked = rank_within(totals, [], "total_score", out="total_rank", nulls_first=True, materialized=True)
+    ranked = rank_within(totals, [], "total_score", out="total_rank", nulls_first=True, materialized=materialized)
     return ranked.select("music_name", "artist_name", "total_score", F.col("total_rank").cast("int"))
 
 
@@ -155,8 +158,8 @@ def monthly_champions_of(entries: DataFrame, as_of) -> DataFrame:
     means = scored.groupBy("week", "music_name", "artist_name").agg(
         rounded_mean_hundredths(F.sum("score"), F.count("score")).alias("score_h"))
     # Every market counts here, so a week's songs grow with the markets: the
-    # winners come from a per-week maximum joined back, over means computed once.
-    winners = winners_with_ties(materialize(means), ["week"], "score_h")
+    # winners come from a per-week maximum joined back; both sides share one exchange.
+    winners = winners_with_ties(means, ["week"], "score_h")
     wins = winners.groupBy(format_month("week").alias("month"), "music_name", "artist_name").agg(
         F.count(F.lit(1)).alias("top1_count"), month_start(F.min("week")).alias("month_date"))
     # One-row anchor: the first month with a winner. A single row is safe to broadcast.
@@ -205,7 +208,7 @@ def unified_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_time_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total points per canonical song over the unified chart, ranked globally."""
-    return all_time_leaderboard_of(unified_chart(spark, data_dir))
+    return all_time_leaderboard_of(unified_chart(spark, data_dir), materialized=True)
 
 
 def canonical_composite_chart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,14 +216,14 @@ def canonical_composite_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return canonical_composite_chart_of(_entries(spark, data_dir), read_rules(spark, data_dir))
 
 
-def home_artists_abroad(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def home_artists_abroad(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, home: str = HOME_MARKET) -> DataFrame:
     """Foreign-market entries crediting an artist from the home top 200 of the last two years."""
-    return home_artists_abroad_of(read_chart(spark, data_dir, MARKET_SOURCE), as_of)
+    return home_artists_abroad_of(read_chart(spark, data_dir, MARKET_SOURCE), as_of, home)
 
 
-def recent_rank_history(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """Home-market top-100 rows on the Mondays of the last six months, with Korean labels."""
-    return recent_rank_history_of(_entries(spark, data_dir), as_of)
+def recent_rank_history(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, months: int = 6) -> DataFrame:
+    """Home-market top-100 rows on the Mondays of the last ``months`` months, with Korean labels."""
+    return recent_rank_history_of(_entries(spark, data_dir), as_of, months)
 
 
 def monthly_champions(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -228,9 +231,9 @@ def monthly_champions(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) ->
     return monthly_champions_of(_entries(spark, data_dir), as_of)
 
 
-def monthly_top_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per service and month, the five songs with the most weeks at number one (ties kept)."""
-    return monthly_top_by_site_of(_entries(spark, data_dir))
+def monthly_top_by_site(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per service and month, the ``k`` songs with the most weeks at number one (ties kept)."""
+    return monthly_top_by_site_of(_entries(spark, data_dir), k)
 
 
 ANALYTIC_VIEWS = (
@@ -290,7 +293,8 @@ def yearly_leaderboard_of(unified: DataFrame) -> DataFrame:
     """The all-time leaderboard per calendar year of the unified chart (NULL totals rank first)."""
     totals = unified.groupBy(F.year("basedt").alias("year"), "music_name", "artist_name").agg(
         F.sum("score").cast("long").alias("total_score"))
-    ranked = rank_within(totals, ["year"], "total_score", out="total_rank", nulls_first=True)
+    # A year of home charts holds at most (weeks x depth x charts) songs: a bounded window.
+    ranked = rank_within(totals, ["year"], "total_score", out="total_rank", nulls_first=True, bounded_groups=True)
     return ranked.select("year", "music_name", "artist_name", "total_score", F.col("total_rank").cast("int"))
 
 

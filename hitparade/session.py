@@ -2,14 +2,13 @@
 
 Jobs that write tables (loads, streaming state, lineage cuts) put their files
 under the folder named by ``spark.checkpoint.dir``. On a cluster that setting
-must point at shared storage; only a local session without it gets a private
-folder, so tests and laptops work out of the box.
+must point at shared storage; only a local session without it uses a folder below
+its warehouse, so tests and laptops work out of the box.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,8 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
     Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    session runs in local mode, a private folder is created and recorded in the
-    session; on a cluster an unset value is an error, because a machine-local
+    session runs in local mode, a folder below the warehouse is used and recorded in
+    the session; on a cluster an unset value is an error, because a machine-local
     folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -56,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running write jobs")
-        root = tempfile.mkdtemp(prefix="hitparade-")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "work")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
