@@ -39,6 +39,12 @@ def _width_check(source: Column, column: str) -> Column:
     return F.coalesce(F.length(column) > limit, F.lit(False))
 
 
+def wider_than_table(source: Column) -> Column:
+    """Whether some text of the row is wider than its column in the source's table."""
+    return (_width_check(source, "music_id") | _width_check(source, "country_code")
+            | _width_check(source, "music_name") | _width_check(source, "artist_name"))
+
+
 def conform_rows(staged: DataFrame) -> DataFrame:
     """One conformed row per distinct staged row, with ``valid`` and ``reason``."""
     rows = staged.distinct()
@@ -48,13 +54,11 @@ def conform_rows(staged: DataFrame) -> DataFrame:
     iso_date = parse_iso_date("basedt")
     good_date = F.coalesce(key_date, iso_date)
     source = F.col("source")
-    too_long = (_width_check(source, "music_id") | _width_check(source, "country_code")
-                | _width_check(source, "music_name") | _width_check(source, "artist_name"))
     reason = (F.when(F.col("basedt").isNull() | F.col("music_rank").isNull()
                      | ((source == MARKET_SOURCE) & F.col("country_code").isNull()), F.lit("missing_key"))
               .when(rank_value.isNull(), F.lit("bad_rank"))
               .when(good_date.isNull(), F.lit("bad_date"))
-              .when(too_long, F.lit("too_long")))
+              .when(wider_than_table(source), F.lit("too_long")))
     checked = rows.select(
         "batch_id", "source", "country_code",
         F.when(good_date.isNotNull(), format_key(good_date)).otherwise(F.col("basedt")).alias("basedt"),
@@ -67,13 +71,3 @@ def conform_rows(staged: DataFrame) -> DataFrame:
     repeats = F.sum(F.when(passed, 1).otherwise(0)).over(w)
     out = checked.withColumn("reason", F.when(passed & (repeats > 1), F.lit("duplicate_key")).otherwise(F.col("reason")))
     return out.withColumn("valid", F.col("reason").isNull()).select(*CONFORMED_COLUMNS)
-
-
-def fit_to_table(rows: DataFrame, source: str) -> DataFrame:
-    """Cast to the table's types and cut texts to the declared widths of ``source``'s table."""
-    widths = MAX_LENGTHS[source]
-    out = rows
-    for column, width in widths.items():
-        if column in out.columns:
-            out = out.withColumn(column, F.substring(F.col(column).cast("string"), 1, width))
-    return out.withColumn("music_rank", F.col("music_rank").cast("int"))

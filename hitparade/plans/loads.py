@@ -6,10 +6,13 @@
   and artist, new keys are inserted, nothing is deleted.
 
 Every job works on a :class:`~hitparade.sinks.store.ChartStore`. The job forms
-that take ``(spark, data_dir)`` open a fresh store under the session's
-checkpoint folder on top of the stored tables (nothing is copied; the store
-holds only the weeks the load rewrites), apply the load, and return the tables
-as they stand afterwards.
+that take ``(spark, data_dir)`` open a store on top of the stored tables (nothing
+is copied; the store holds only the weeks the load rewrites), apply the load, and
+return the tables as they stand afterwards. ``target`` names the store's folder:
+with the same one, loads build on each other from week to week, and repeating a
+load changes nothing. Without it the store is a fresh one under the session's
+checkpoint folder. Page loads take the filed weeks from ``first`` to ``last``
+(``yyyyMMdd``, both included; all by default).
 """
 
 from __future__ import annotations
@@ -19,10 +22,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.operators.conform import conform_rows, fit_to_table
+from hitparade.operators.conform import conform_rows, wider_than_table
 from hitparade.operators.merge import merge_counts, null_safe_join, replace_periods, upsert_keys
 from hitparade.schemas import ALL_SOURCES, MARKET_SOURCE
-from hitparade.session import materialize, new_work_dir
+from hitparade.session import materialize, new_work_dir, written
 from hitparade.sinks.store import ChartStore
 from hitparade.sources import pages as landing
 from hitparade.sources.extract import extract_pages
@@ -36,13 +39,28 @@ ROW_COLUMNS = ["basedt", "music_id", "music_name", "music_rank", "artist_name"]
 MARKET_ROW_COLUMNS = ["basedt", "country_code", "music_id", "music_name", "music_rank", "artist_name"]
 
 
-def open_store(spark: SparkSession, data_dir: str, job: str, sources=ALL_SOURCES) -> ChartStore:
-    """A fresh store for one run, overlaying the stored tables in ``data_dir``."""
-    return ChartStore(spark, new_work_dir(spark, job)).initialize_from(data_dir, sources)
+def open_store(spark: SparkSession, data_dir: str, job: str, target: str | None = None) -> ChartStore:
+    """The store in ``target`` (a fresh one by default), overlaying the stored tables in ``data_dir``."""
+    return ChartStore(spark, target or new_work_dir(spark, job)).initialize_from(data_dir)
 
 
 # ------------------------------------------------------------------ pages
 
+def _filed_pages(spark: SparkSession, data_dir: str, first: str | None, last: str | None) -> DataFrame:
+    pages = read_pages(spark, data_dir)
+    if first:
+        pages = pages.filter(F.col("basedt") >= first)
+    return pages.filter(F.col("basedt") <= last) if last else pages
+
+
+def _extracted(store: ChartStore, pages: DataFrame) -> DataFrame:
+    """Rows of the pages, each page parsed once. Rows with a text wider than its column are set aside uncut."""
+    rows = written(extract_pages(pages), "extracted-rows")
+    wide = wider_than_table(F.col("source"))
+    store.set_aside(rows.filter(wide))
+    return rows.filter(~wide)
+
+
 def _page_batches(pages: DataFrame, extracted: DataFrame) -> DataFrame:
     """Extracted rows with the batch id (page id) and apply order (fetched_at, page_id) of their page."""
     meta = pages.select("page_id", "fetched_at").dropDuplicates(["page_id"])
@@ -53,23 +71,23 @@ def _page_batches(pages: DataFrame, extracted: DataFrame) -> DataFrame:
 def load_billboard_pages(store: ChartStore, pages: DataFrame) -> None:
     """Replace each week by the rows of its latest page that yields rows."""
     pages = pages.filter(F.col("source") == "billboard")
-    batches = _page_batches(pages, extract_pages(pages))
+    batches = _page_batches(pages, _extracted(store, pages))
     new_rows = replace_periods(batches.select("batch_id", "_order", *ROW_COLUMNS), ["basedt"])
-    store.replace_partitions("billboard", fit_to_table(new_rows, "billboard"))
+    store.replace_weeks("billboard", new_rows)
 
 
 def load_bugs_pages(store: ChartStore, pages: DataFrame) -> None:
     """Append the rows of every page not appended before."""
     pages = pages.filter(F.col("source") == APPEND_SOURCE)
-    rows = extract_pages(pages).filter(~F.col("error"))
-    store.append_once(APPEND_SOURCE, fit_to_table(rows.select("page_id", *ROW_COLUMNS), APPEND_SOURCE), "page_id")
+    rows = _extracted(store, pages).filter(~F.col("error"))
+    store.append_once(APPEND_SOURCE, rows.select("page_id", *ROW_COLUMNS), "page_id")
 
 
-def genie_week_rows(pages: DataFrame) -> DataFrame:
+def genie_week_rows(store: ChartStore, pages: DataFrame) -> DataFrame:
     """Rows of the genie weeks whose current first and second pages both exist, have html and are not broken."""
     latest = landing.latest_pages(pages.filter(F.col("source") == "genie"), keys=["source", "basedt", "page_no"])
     halves = latest.filter(F.col("page_no").isin(1, 2))
-    extracted = extract_pages(halves)
+    extracted = _extracted(store, halves)
     broken = extracted.filter(F.col("error")).select("page_id").distinct().withColumn("broken", F.lit(True))
     judged = halves.select("page_id", "basedt", "page_no", F.col("html").isNotNull().alias("has_html")).join(
         broken, "page_id", "left")
@@ -88,29 +106,31 @@ def load_genie_pages(store: ChartStore, pages: DataFrame, base: DataFrame | None
     qualify return to their ``base`` rows. This keeps an incremental load equal
     to one load of all pages, whatever order the pages arrive in.
     """
-    rows = fit_to_table(genie_week_rows(pages).select(*ROW_COLUMNS), "genie")
+    rows = genie_week_rows(store, pages).select(*ROW_COLUMNS)
     if base is None:
-        store.replace_partitions("genie", rows)
+        store.replace_weeks("genie", rows)
         return
     touched = pages.filter(F.col("source") == "genie").select("basedt").distinct()
-    keep_base = touched.join(rows.select("basedt").distinct(), "basedt", "left_anti")
+    keep_base = null_safe_join(touched, rows.select("basedt").distinct(), ["basedt"], "left_anti")
     content = rows.unionByName(null_safe_join(base.select(*ROW_COLUMNS), keep_base, ["basedt"], "left_semi"))
     store.replace_weeks("genie", content, touched)
 
 
-def market_page_batches(pages: DataFrame) -> DataFrame:
+def market_page_batches(store: ChartStore, pages: DataFrame) -> DataFrame:
     """Rows of usable market pages; a page holding one key twice is rejected whole."""
     usable = landing.drop_no_data_pages(pages.filter(F.col("source") == MARKET_SOURCE))
-    batches = _page_batches(usable, extract_pages(usable))
+    batches = _page_batches(usable, _extracted(store, usable))
     repeated = batches.groupBy("batch_id", *MARKET_KEY).count().filter(F.col("count") > 1).select("batch_id").distinct()
     return batches.join(repeated, "batch_id", "left_anti")
 
 
-def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame | None = None) -> DataFrame:
+def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame | None = None,
+                         weeks: DataFrame | None = None) -> DataFrame:
     """Merge ordered market batches; returns per-batch counts (computed before the write).
 
     With ``base``, the touched weeks are recomputed from the base rows and all
     batches holding them, so repeated incremental merges equal one merge.
+    ``weeks`` lists weeks to recompute even if no batch holds them any more.
     """
     # The batches feed both the counts and the merge; compute them (page parsing included) once.
     batches = materialize(batches)
@@ -118,42 +138,46 @@ def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame
     counts = merge_counts(stored.select(*MARKET_KEY), batches, MARKET_KEY)
     counts_path = os.path.join(store.root, "_merge_counts")
     counts.write.mode("append").parquet(counts_path)
-    touched = batches.select("basedt").distinct()
+    touched = batches.select("basedt").distinct() if weeks is None else weeks
     target = null_safe_join(stored, touched, ["basedt"], "left_semi")
     merged = upsert_keys(target, batches.select("batch_id", "_order", *MARKET_ROW_COLUMNS), MARKET_KEY, MERGE_VALUES)
-    store.replace_partitions(MARKET_SOURCE, fit_to_table(merged, MARKET_SOURCE))
+    store.replace_weeks(MARKET_SOURCE, merged, touched)
     return store.spark.read.parquet(counts_path)
 
 
 def load_spotify_pages(store: ChartStore, pages: DataFrame, base: DataFrame | None = None) -> None:
-    merge_market_batches(store, market_page_batches(pages), base)
+    merge_market_batches(store, market_page_batches(store, pages), base)
 
 
-def load_billboard_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_billboard_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
+                        last: str | None = None) -> DataFrame:
     """Replace each week of billboard_chart by its latest stored hot-list page that yields rows."""
-    store = open_store(spark, data_dir, "load_billboard_week", ["billboard"])
-    load_billboard_pages(store, read_pages(spark, data_dir))
+    store = open_store(spark, data_dir, "load_billboard_week", target)
+    load_billboard_pages(store, _filed_pages(spark, data_dir, first, last))
     return store.read("billboard")
 
 
-def load_bugs_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_bugs_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
+                   last: str | None = None) -> DataFrame:
     """Append the rows of every stored bugs page to bugs_chart, each page once."""
-    store = open_store(spark, data_dir, "load_bugs_week", [APPEND_SOURCE])
-    load_bugs_pages(store, read_pages(spark, data_dir))
+    store = open_store(spark, data_dir, "load_bugs_week", target)
+    load_bugs_pages(store, _filed_pages(spark, data_dir, first, last))
     return store.read(APPEND_SOURCE)
 
 
-def load_genie_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_genie_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
+                    last: str | None = None) -> DataFrame:
     """Replace every complete, unbroken genie week by both its pages' rows."""
-    store = open_store(spark, data_dir, "load_genie_week", ["genie"])
-    load_genie_pages(store, read_pages(spark, data_dir))
+    store = open_store(spark, data_dir, "load_genie_week", target)
+    load_genie_pages(store, _filed_pages(spark, data_dir, first, last))
     return store.read("genie")
 
 
-def load_spotify_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_spotify_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
+                      last: str | None = None) -> DataFrame:
     """Merge every market's usable pages into spotify_chart on (week, market, rank)."""
-    store = open_store(spark, data_dir, "load_spotify_week", [MARKET_SOURCE])
-    load_spotify_pages(store, read_pages(spark, data_dir))
+    store = open_store(spark, data_dir, "load_spotify_week", target)
+    load_spotify_pages(store, _filed_pages(spark, data_dir, first, last))
     return store.read(MARKET_SOURCE)
 
 
@@ -198,53 +222,54 @@ def apply_staged(store: ChartStore, conformed: DataFrame, sources=ALL_SOURCES,
         if base is not None and source != APPEND_SOURCE:
             rows = null_safe_join(rows, weeks, ["basedt"], "left_semi")
         if source in REPLACE_SOURCES:
-            new_rows = fit_to_table(replace_periods(rows.select("batch_id", "_order", *ROW_COLUMNS), ["basedt"]), source)
+            new_rows = replace_periods(rows.select("batch_id", "_order", *ROW_COLUMNS), ["basedt"])
             if base is None:
-                store.replace_partitions(source, new_rows)
+                store.replace_weeks(source, new_rows)
             else:
-                keep = weeks.join(new_rows.select("basedt").distinct(), "basedt", "left_anti")
+                keep = null_safe_join(weeks, new_rows.select("basedt").distinct(), ["basedt"], "left_anti")
                 fallback = null_safe_join(base[source].select(*ROW_COLUMNS), keep, ["basedt"], "left_semi")
                 store.replace_weeks(source, new_rows.unionByName(fallback), weeks)
         elif source == APPEND_SOURCE:
-            loads = fit_to_table(rows.select("batch_id", *ROW_COLUMNS), source)
+            loads = rows.select("batch_id", *ROW_COLUMNS)
             if base is None:
                 store.append_once(source, loads, "batch_id")
             else:
-                store.rewrite_loads(source, loads.join(touched_batches, "batch_id", "left_semi"), "batch_id")
+                store.rewrite_loads(source, loads.join(touched_batches, "batch_id", "left_semi"), "batch_id",
+                                    mine.select("basedt", "batch_id"))
         elif source == MARKET_SOURCE:
             target = None
             if base is not None:
                 target = null_safe_join(base[source], weeks, ["basedt"], "left_semi")
-            merge_market_batches(store, rows.select("batch_id", "_order", *MARKET_ROW_COLUMNS), target)
+            merge_market_batches(store, rows.select("batch_id", "_order", *MARKET_ROW_COLUMNS), target, weeks)
 
 
 def _quarantine(store: ChartStore, conformed: DataFrame) -> None:
     conformed.filter(~F.col("valid")).write.mode("append").parquet(os.path.join(store.root, "_quarantine"))
 
 
-def _staged_job(spark: SparkSession, data_dir: str, job: str, sources) -> ChartStore:
-    store = open_store(spark, data_dir, job, sources)
+def _staged_job(spark: SparkSession, data_dir: str, job: str, sources, target: str | None = None) -> ChartStore:
+    store = open_store(spark, data_dir, job, target)
     conformed = conform_rows(read_staged(spark, data_dir))
     _quarantine(store, conformed)
     apply_staged(store, conformed, sources)
     return store
 
 
-def replace_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_period(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load staged billboard and genie batches by replacing each batch's weeks."""
-    store = _staged_job(spark, data_dir, "replace_period", REPLACE_SOURCES)
+    store = _staged_job(spark, data_dir, "replace_period", REPLACE_SOURCES, target)
     tagged = [store.read(s).select(F.lit(s).alias("source"), *ROW_COLUMNS) for s in REPLACE_SOURCES]
     return tagged[0].unionByName(tagged[1])
 
 
-def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append staged bugs batches, each batch id once."""
-    return _staged_job(spark, data_dir, "append_batch", [APPEND_SOURCE]).read(APPEND_SOURCE)
+    return _staged_job(spark, data_dir, "append_batch", [APPEND_SOURCE], target).read(APPEND_SOURCE)
 
 
-def upsert_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_entries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge staged market batches into spotify_chart on (week, market, rank)."""
-    return _staged_job(spark, data_dir, "upsert_entries", [MARKET_SOURCE]).read(MARKET_SOURCE)
+    return _staged_job(spark, data_dir, "upsert_entries", [MARKET_SOURCE], target).read(MARKET_SOURCE)
 
 
 def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,9 +284,9 @@ def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("batch_id", "inserted", "updated", "total")
 
 
-def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staged_batches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Validate, quarantine and load all staged batches; the four tables afterwards, tagged by source."""
-    store = _staged_job(spark, data_dir, "load_staged_batches", ALL_SOURCES)
+    store = _staged_job(spark, data_dir, "load_staged_batches", ALL_SOURCES, target)
     return store.tables(ALL_SOURCES)
 
 

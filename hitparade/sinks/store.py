@@ -1,14 +1,16 @@
 """Chart tables stored as Parquet partitioned by week.
 
 Loads rewrite only the partitions they touch: the new content of those
-partitions is first written to a staging folder (which also cuts lineage),
-then moved in with a dynamic partition overwrite.
+partitions is first written to the work folder (which also cuts lineage),
+then moved in with a dynamic partition overwrite. Such an overwrite can't empty
+a partition, so each rewritten one also gets a marker saying whether it holds
+rows, and reading leaves out those marked empty. Markers outlast the process
+that wrote them, so a restarted stream can still withdraw what it loaded before.
 
 The append-only source is additionally partitioned by ``load_id`` (the page
-or batch the rows came from; NULL for rows that predate the store). An append
-overwrites the partitions of its own ``load_id``, so replaying a load (after a
-restart, or a replayed micro-batch) rewrites the same partitions instead of
-adding rows: each id is appended at most once without a separate ledger.
+or batch the rows came from). An append overwrites the partitions of its own
+``load_id``, so replaying a load (after a restart, or a replayed micro-batch)
+rewrites the same partitions instead of adding rows.
 
 A store can sit on top of a base folder of stored tables: its own folder then
 holds only the weeks loads rewrote (and the appended loads), and reading a
@@ -23,18 +25,17 @@ weaker than a transactional table format.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hitparade.schemas import table_schema
 from hitparade.operators.merge import null_safe_join
+from hitparade.schemas import table_schema
+from hitparade.session import written
 from hitparade.sources.tables import read_chart, read_typed, tag_source
 
 APPEND_SOURCES = ("bugs",)
-EMPTIED_SCHEMA = T.StructType([T.StructField("basedt", T.StringType())])
 
 
 def partition_columns(source: str) -> list[str]:
@@ -50,6 +51,44 @@ def storage_schema(source: str) -> T.StructType:
     return schema
 
 
+class UnitTable:
+    """A Parquet table rewritten unit by unit; a unit is one value of the columns it is partitioned by."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, unit: list[str]):
+        self.spark, self.path, self.schema, self.unit = spark, path, schema, unit
+        self._marks_path = path + "_units"
+
+    def exists(self) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._marks_path)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def _put(self, rows: DataFrame, path: str) -> None:
+        # One writer per unit (skewed ones are split by AQE) keeps the file count near the number of units.
+        (rows.hint("rebalance", *self.unit).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.unit).parquet(path))
+
+    def replace(self, rows: DataFrame, units: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of the units they fall in; those of ``units`` without rows become empty."""
+        rows = written(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]), "new-units")
+        filled = rows.select(*self.unit).distinct()
+        marks = filled.withColumn("filled", F.lit(True))
+        if units is not None:
+            emptied = null_safe_join(units.select(*self.unit).distinct(), filled, self.unit, "left_anti")
+            marks = marks.unionByName(emptied.withColumn("filled", F.lit(False)))
+        marks = written(marks, "unit-marks")  # before the write below: ``units`` may come from this table
+        self._put(rows, self.path)
+        self._put(marks, self._marks_path)
+
+    def marks(self) -> DataFrame:
+        """Every unit ever rewritten, and whether it is ``filled``."""
+        fields = [self.schema[name] for name in self.unit]
+        return read_typed(self.spark, self._marks_path, T.StructType([*fields, T.StructField("filled", T.BooleanType())]))
+
+    def read(self) -> DataFrame:
+        return null_safe_join(read_typed(self.spark, self.path, self.schema), self.marks().filter(~F.col("filled")),
+                              self.unit, "left_anti")
+
+
 class ChartStore:
     """The four chart tables under one root folder."""
 
@@ -57,113 +96,38 @@ class ChartStore:
         self.spark = spark
         self.root = root
         self.base_dir: str | None = None
-        # Week partitions this object wrote; only these may later be emptied.
-        self._written: set[tuple[str, str | None]] = set()
-
-    def path(self, source: str) -> str:
-        return os.path.join(self.root, f"{source}_chart")
-
-    def _staging(self) -> str:
-        return os.path.join(self.root, "_staging", uuid.uuid4().hex)
 
-    def _write(self, rows: DataFrame, source: str, mode: str) -> None:
-        cols = [f.name for f in storage_schema(source).fields]
-        if "load_id" in cols and "load_id" not in rows.columns:
-            rows = rows.withColumn("load_id", F.lit(None).cast("long"))
-        # One writer per partition value (skewed weeks are split by AQE) keeps
-        # the file count near the partition count instead of tasks x partitions.
-        rows = rows.select(*cols).hint("rebalance", *partition_columns(source))
-        (rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_columns(source)).parquet(self.path(source)))
+    def _own(self, source: str) -> UnitTable:
+        return UnitTable(self.spark, os.path.join(self.root, f"{source}_chart"), storage_schema(source), partition_columns(source))
 
     def initialize_from(self, data_dir: str, sources=None) -> "ChartStore":
         """Use the stored chart tables in ``data_dir`` as the base the store's own weeks overlay."""
         self.base_dir = data_dir
         return self
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-    def _emptied_path(self, source: str) -> str:
-        return os.path.join(self.root, "_emptied", source)
-
     def read(self, source: str) -> DataFrame:
         """The table as it stands: the store's own weeks (and appended loads) over the base rows."""
-        cols = [f.name for f in table_schema(source).fields]
+        own = self._own(source)
         base = read_chart(self.spark, self.base_dir, source) if self.base_dir else None
-        if not self._exists(self.path(source)):
+        if not own.exists():
             return base if base is not None else self.spark.createDataFrame([], table_schema(source))
-        own = read_typed(self.spark, self.path(source), storage_schema(source))
+        rows = own.read().select(*table_schema(source).names)
         if base is None:
-            return own.select(*cols)
-        if source in APPEND_SOURCES:
-            return base.unionByName(own.select(*cols))
-        replaced = own.select("basedt")
-        if self._exists(self._emptied_path(source)):
-            replaced = replaced.unionByName(read_typed(self.spark, self._emptied_path(source), EMPTIED_SCHEMA))
-        kept = null_safe_join(base, replaced.distinct(), ["basedt"], "left_anti")
-        return kept.unionByName(own.select(*cols))
+            return rows
+        if source not in APPEND_SOURCES:
+            base = null_safe_join(base, own.marks(), ["basedt"], "left_anti")
+        return base.unionByName(rows)
 
     def read_tagged(self, source: str) -> DataFrame:
         return tag_source(self.read(source), source)
 
-    def replace_partitions(self, source: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in."""
-        cols = [f.name for f in table_schema(source).fields]
-        staging = self._staging()
-        rows.select(*cols).write.mode("overwrite").parquet(staging)
-        staged = read_typed(self.spark, staging, table_schema(source))
-        self._write(staged, source, "overwrite")
-
-    def replace_weeks(self, source: str, rows: DataFrame, weeks: DataFrame) -> None:
-        """Make ``rows`` the whole content of the weeks listed in ``weeks`` (a ``basedt`` column).
-
-        A week left without rows loses its partition if this store object
-        wrote that partition earlier in the same run (partitions it did not
-        write are never removed). Only week keys (a handful per load) are
-        brought to the driver, never rows.
-        """
-        staging = self._staging()
-        cols = [f.name for f in table_schema(source).fields]
-        rows.select(*cols).write.mode("overwrite").parquet(staging)
-        staged = read_typed(self.spark, staging, table_schema(source))
-        self._write(staged, source, "overwrite")
-        written = staged.select("basedt").distinct()
-        self._written.update((source, r["basedt"]) for r in written.collect())
-        emptied = weeks.select("basedt").distinct().join(written, "basedt", "left_anti")
-        # An emptied week hides its base rows; its own partition goes if this object wrote it.
-        emptied.select(F.col("basedt").cast("string")).write.mode("append").parquet(self._emptied_path(source))
-        for row in emptied.collect():
-            if (source, row["basedt"]) in self._written:
-                self._drop_week(source, row["basedt"])
-
-    def _drop_week(self, source: str, basedt) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        value = "__HIVE_DEFAULT_PARTITION__" if basedt is None else basedt
-        path = jvm.org.apache.hadoop.fs.Path(self.path(source), f"basedt={value}")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
-
-    def append(self, source: str, rows: DataFrame) -> None:
-        self._write(rows, source, "append")
-
-    def loaded_ids(self, source: str) -> DataFrame:
-        """Ids already appended to an append-only table."""
-        if not self._exists(self.path(source)):
-            return self.spark.createDataFrame([], "load_id long")
-        stored = read_typed(self.spark, self.path(source), storage_schema(source))
-        return stored.select("load_id").filter(F.col("load_id").isNotNull()).distinct()
-
-    def rewrite_loads(self, source: str, rows: DataFrame, id_col: str) -> None:
-        """Make ``rows`` the whole content of their ``id_col`` loads (a load seen again replaces itself)."""
-        cols = [f.name for f in table_schema(source).fields]
-        staging = self._staging()
-        rows.select(*cols, F.col(id_col).cast("long").alias("load_id")).write.mode("overwrite").parquet(staging)
-        self._write(read_typed(self.spark, staging, storage_schema(source)), source, "overwrite")
+    def replace_weeks(self, source: str, rows: DataFrame, weeks: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of their weeks; those of ``weeks`` (``basedt``) without rows become empty."""
+        self._own(source).replace(rows, weeks)
+
+    def rewrite_loads(self, source: str, rows: DataFrame, id_col: str, loads: DataFrame) -> None:
+        """Make ``rows`` the whole content of the ``loads`` (``basedt`` and ``id_col``) of an append-only table."""
+        self._own(source).replace(rows.withColumnRenamed(id_col, "load_id"), loads.withColumnRenamed(id_col, "load_id"))
 
     def append_once(self, source: str, rows: DataFrame, id_col: str) -> None:
         """Append each ``id_col`` group at most once, however often this is called with it.
@@ -172,14 +136,16 @@ class ChartStore:
         partitions of their own id, so a replay after a failure between the
         check and the write still leaves one copy.
         """
-        fresh = rows.join(self.loaded_ids(source).withColumnRenamed("load_id", id_col), id_col, "left_anti")
-        cols = [f.name for f in table_schema(source).fields]
-        staging = self._staging()
-        fresh.select(*cols, F.col(id_col).cast("long").alias("load_id")).write.mode("overwrite").parquet(staging)
-        staged = read_typed(self.spark, staging, storage_schema(source))
-        if staged.isEmpty():
-            return
-        self._write(staged, source, "overwrite")
+        own = self._own(source)
+        rows = rows.withColumnRenamed(id_col, "load_id")
+        if own.exists():
+            rows = rows.join(own.marks().filter("filled").select("load_id").distinct(), "load_id", "left_anti")
+        own.replace(rows)
+
+    def set_aside(self, rows: DataFrame) -> None:
+        """Keep rows too wide for their table, whole, by source and week."""
+        (rows.withColumn("reason", F.lit("too_long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source", "basedt").parquet(os.path.join(self.root, "_wide_rows")))
 
     def tables(self, sources) -> DataFrame:
         """The tables as one long entries table, tagged by source."""

@@ -14,7 +14,9 @@ every micro-batch with ``foreachBatch``:
 Because step 2 recomputes a week from all its landed input, the final tables
 do not depend on how pages or rows fall into micro-batches, on their arrival
 order, or on restarts: they equal one batch load of everything. The
-checkpoint (offsets and commits) lives under the session's checkpoint folder.
+checkpoint (offsets and commits) lives in the job's ``work`` folder, next to its
+tables: called again with the same folder, a job goes on where it stopped.
+Without one it starts anew under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hitparade.functions.dates import parse_basedt
 from hitparade.operators.conform import conform_rows
 from hitparade.operators.merge import null_safe_join
 from hitparade.plans import loads
@@ -32,7 +35,7 @@ from hitparade.plans.analytics import weekly_composite_chart_of
 from hitparade.plans.ingest import page_yields, status_of
 from hitparade.schemas import ALL_SOURCES, MARKET_SOURCE, PAGE_SCHEMA, STAGED_SCHEMA
 from hitparade.session import new_work_dir
-from hitparade.sinks.store import ChartStore
+from hitparade.sinks.store import ChartStore, UnitTable
 from hitparade.sources import pages as landing
 from hitparade.sources.tables import read_chart, read_typed, table_path
 
@@ -109,38 +112,33 @@ def stream_landed_pages(spark: SparkSession, data_dir: str, work: str, on_update
     return store
 
 
-def ingest_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_landed_pages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Load landed pages continuously into the four chart tables; the tables once all pages are in."""
-    work = new_work_dir(spark, "ingest_landed_pages")
+    work = work or new_work_dir(spark, "ingest_landed_pages")
     store = stream_landed_pages(spark, data_dir, work)
     return store.tables(ALL_SOURCES)
 
 
-def streaming_composite_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_composite_chart(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Keep the composite weekly chart current while pages land; the chart once all pages are in.
 
     The chart is stored partitioned by week; each micro-batch recomputes only
     the weeks it touched, since a week's composite depends on that week alone.
     """
-    work = new_work_dir(spark, "streaming_composite_chart")
-    chart_path = os.path.join(work, "composite")
-
-    def publish(rows: DataFrame, mode: str) -> None:
-        chart = weekly_composite_chart_of(rows)
-        (chart.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("basedt")
-         .parquet(chart_path))
-
-    store = ChartStore(spark, os.path.join(work, "tables")).initialize_from(data_dir, ALL_SOURCES)
-    publish(store.tables(ALL_SOURCES), "overwrite")
+    work = work or new_work_dir(spark, "streaming_composite_chart")
+    schema = T.StructType.fromDDL(
+        "basedt date, music_name string, artist_name string, avg_score double, integrated_rank int")
+    chart = UnitTable(spark, os.path.join(work, "composite"), schema, ["basedt"])
+    store = ChartStore(spark, os.path.join(work, "tables")).initialize_from(data_dir)
+    chart.replace(weekly_composite_chart_of(store.tables(ALL_SOURCES)))
 
     def refresh(store: ChartStore, batch: DataFrame) -> None:
         weeks = batch.select("basedt").distinct()
-        publish(null_safe_join(store.tables(ALL_SOURCES), weeks, ["basedt"], "left_semi"), "overwrite")
+        rows = null_safe_join(store.tables(ALL_SOURCES), weeks, ["basedt"], "left_semi")
+        chart.replace(weekly_composite_chart_of(rows), weeks.select(parse_basedt("basedt").alias("basedt")))
 
     stream_landed_pages(spark, data_dir, work, on_update=refresh)
-    schema = "music_name string, artist_name string, avg_score double, integrated_rank int, basedt date"
-    return spark.read.schema(schema).parquet(chart_path).select(
-        "basedt", "music_name", "artist_name", "avg_score", "integrated_rank")
+    return chart.read()
 
 
 YIELD_SCHEMA = T.StructType([
@@ -152,14 +150,14 @@ YIELD_SCHEMA = T.StructType([
 ])
 
 
-def streaming_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ingest_status(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Maintain the crawl report while pages land; the report once all pages are in.
 
     Each page is extracted once, when it lands; its yield (rows, broken, no
     html) is kept in a small table without the html, and the report is
     recomputed from that table, so a late refetch supersedes earlier fetches.
     """
-    work = new_work_dir(spark, "streaming_ingest_status")
+    work = work or new_work_dir(spark, "streaming_ingest_status")
     yields = Landed(spark, os.path.join(work, "yields"), YIELD_SCHEMA)
     status_path = os.path.join(work, "status")
     markets = read_chart(spark, data_dir, MARKET_SOURCE).select("country_code").distinct()
@@ -237,9 +235,9 @@ def quarantined(work: str, spark: SparkSession) -> DataFrame:
     return read_typed(spark, os.path.join(work, "conformed"), schema).filter(~F.col("valid")).drop("_bucket")
 
 
-def streaming_load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_load_staged(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Load staged batches as they arrive, each exactly once; the four tables once all rows are in."""
-    work = new_work_dir(spark, "streaming_load_staged")
+    work = work or new_work_dir(spark, "streaming_load_staged")
     return stream_staged_rows(spark, data_dir, work).tables(ALL_SOURCES)
 
 

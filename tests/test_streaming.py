@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from hitparade.plans import loads
 from hitparade.schemas import ALL_SOURCES
-from hitparade.sources.tables import scan_charts_from
+from hitparade.sources.tables import read_pages, scan_charts_from
 from hitparade.streaming.landing import stream_landed_pages, stream_staged_rows
+from tests.test_extract import billboard_page, genie_page
+from tests.test_loads import CHART, MARKET, PAGES, RULES, STAGED, write
 
 
 def split_into_files(src: str, folder: str, order_col: str, parts: int) -> list[str]:
@@ -72,3 +76,55 @@ def test_streaming_status_and_composite_equal_batch(spark, sf0001):
     assert rows_of(streaming_ingest_status(spark, sf0001)) == rows_of(ingest_status(spark, sf0001))
     final_tables = ingest_landed_pages(spark, sf0001)
     assert rows_of(streaming_composite_chart(spark, sf0001)) == rows_of(weekly_composite_chart_of(final_tables))
+
+
+@pytest.fixture()
+def made_up(tmp_path):
+    """Empty chart tables and a folder for files to land in; all rows are made up for the tests."""
+    folder, landing = str(tmp_path / "tables"), tmp_path / "landing"
+    os.makedirs(folder)
+    landing.mkdir()
+    for name, schema in (("billboard_chart", CHART), ("bugs_chart", CHART), ("genie_chart", CHART), ("spotify_chart", MARKET),
+                         ("alias_rules", RULES), ("chart_pages", PAGES), ("staged_rows", STAGED)):
+        write(folder, name, schema, [])
+    return folder, str(landing), str(tmp_path / "work")
+
+
+def test_rows_are_withdrawn_when_the_rest_of_their_batch_repeats_a_key(spark, made_up):
+    folder, landing, work = made_up
+    at = dt.datetime(2025, 6, 3)
+    rows = [[(1, "bugs", None, "20250602", "a", title, "1", "X", at), (2, "spotify", "KR", "20250602", "a", title, "1", "X", at)]
+            for title in ("A", "B")]
+    write(landing, "first", STAGED, rows[0])
+    assert stream_staged_rows(spark, folder, work, staged_path=landing).tables(ALL_SOURCES).count() == 2
+    write(landing, "second", STAGED, rows[1])
+    assert stream_staged_rows(spark, folder, work, staged_path=landing).tables(ALL_SOURCES).count() == 0
+
+
+def test_a_restarted_stream_withdraws_a_week_whose_page_breaks(spark, made_up):
+    folder, landing, work = made_up
+    at = dt.datetime(2025, 6, 3)
+    good, broken = genie_page([(1, "1", "A", "X", False)]), genie_page([("x", "1", "A", "X", False)])
+    write(landing, "first", PAGES, [(n, "genie", None, "20250602", n, "u", at, good) for n in (1, 2)])
+    assert stream_landed_pages(spark, folder, work, pages_path=landing).read("genie").count() == 2
+    write(landing, "second", PAGES, [(3, "genie", None, "20250602", 2, "u", at + dt.timedelta(days=1), broken)])
+    assert stream_landed_pages(spark, folder, work, pages_path=landing).read("genie").count() == 0
+
+
+def test_loads_build_on_a_lasting_target(spark, sf0001, tmp_path):
+    weeks = sorted(r.basedt for r in read_pages(spark, sf0001).filter("source = 'bugs'").select("basedt").distinct().collect())
+    target = str(tmp_path / "target")
+    once = rows_of(loads.load_bugs_week(spark, sf0001))
+    first = rows_of(loads.load_bugs_week(spark, sf0001, target, last=weeks[0]))
+    assert first != once
+    assert rows_of(loads.load_bugs_week(spark, sf0001, target)) == once
+    assert rows_of(loads.load_bugs_week(spark, sf0001, target)) == once
+
+
+def test_wide_texts_are_set_aside_whole(spark, made_up, tmp_path):
+    folder = made_up[0]
+    pages = [(1, "billboard", None, "20250602", 1, "u", dt.datetime(2025, 6, 3), billboard_page([(1, "A" * 201, "X"), (2, "B", "Y")]))]
+    write(folder, "chart_pages", PAGES, pages)
+    target = str(tmp_path / "target")
+    assert [r.music_name for r in loads.load_billboard_week(spark, folder, target).collect()] == ["B"]
+    assert [r.music_name for r in spark.read.parquet(os.path.join(target, "_wide_rows")).collect()] == ["A" * 201]
