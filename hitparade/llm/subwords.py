@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import sys
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -128,19 +130,24 @@ class ChunkEncoder:
         return self.tokenizer.decode_batch([np.frombuffer(x, "<u4").tolist() for x in tokens], skip_special_tokens=False)
 
 
-_encoders: dict[str, ChunkEncoder] = {}
+def _encoder(path: str) -> ChunkEncoder:
+    """This process's encoder. Spark reuses Python processes, but each task gets this module's names anew, so
+    the encoder is kept with the process's modules; loading it takes longer than a small task."""
+    kept = sys.modules.setdefault("hitparade_encoders", ModuleType("hitparade_encoders"))
+    if path not in vars(kept):
+        vars(kept)[path] = ChunkEncoder(path)
+    return vars(kept)[path]
 
 
 def _encoded(path: str):
     def run(batches):
-        if path not in _encoders:
-            _encoders[path] = ChunkEncoder(path)
+        encoder = _encoder(path)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                tokens = _encoders[path].encode(part.column(1))
+                tokens = encoder.encode(part.column(1))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(tokens, pa.binary()), pa.array(_encoders[path].decode(tokens), pa.string())],
+                    [part.column(0), pa.array(tokens, pa.binary()), pa.array(encoder.decode(tokens), pa.string())],
                     names=["id", "tokens", "decoded"])
     return run
 
