@@ -122,7 +122,8 @@ class ItemIndex:
         known = self._known_pairs(words, firsts)
         least = min(x[1] for x in self.groups)
         if least:  # most texts hold too few known pairs near each other for any item
-            near = np.flatnonzero(known[least - 1:] - known[:len(known) - least + 1] < max(x[0] for x in self.groups))
+            begin = known[:max(0, len(known) - least + 1)]
+            near = np.flatnonzero(known[least - 1:] - begin < max(x[0] for x in self.groups))
             texts = np.unique(np.searchsorted(firsts, known[near], side="right") - 1)
         else:
             texts = np.arange(len(firsts) - 1)

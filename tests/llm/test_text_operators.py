@@ -9,12 +9,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hitparade.llm import (
     archive, leaks, line_rules, near_copies, passages, personal_data, repeats, reputation, subwords, wrappers,
 )
+from hitparade.llm.shingles import find_words, hash_words, text_bytes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,6 +95,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert found == {(i, i) for i in range(40)}
 
 
+def test_texts_with_few_known_word_pairs_hold_no_item():
+    rng = random.Random(15)
+    item = prose(rng, 16)
+    index = leaks.ItemIndex([1], [" ".join(item)])
+    for n in range(10):  # known pairs of the whole batch
+        data, offsets = text_bytes(pa.array([" ".join(item[:n + 1]), "other words"]))
+        starts, ends, firsts = find_words(data, offsets)
+        assert list(index.search(hash_words(data, starts, ends), firsts)) == []
+
+
 def test_edit_distance_matches_the_table():
     rng = random.Random(6)
     for _ in range(200):
