@@ -20,7 +20,7 @@ from hitparade.llm.text_columns import count_chars, let, pieces, words
 from hitparade.llm.corpus import read_table
 
 SYMBOLS = "#*$%&|<>"
-#: Phrases of page furniture; a short line holding one is boilerplate.
+#: Phrases of page furniture; a short line holding one as whole words is boilerplate.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
                "accept cookies", "use cookies", "enable javascript", "subscribe to our newsletter", "read more",
                "sign in", "log in", "share this", "skip to content", "click here")
@@ -67,7 +67,7 @@ def _line_fails(line: Column, n: Column, rules: LineRules) -> Column:
     navigation = (n >= 2) & (count_chars(line, "|") > rules.bar_share * n)
     symbols = (n >= 4) & (count_chars(line, "#*$%&<>") > rules.symbol_share * n)
     shouted = (n >= 4) & (count_chars(line, "!") > rules.exclaim_share * n)
-    phrase = (n <= rules.boilerplate_words) & F.lower(line).rlike("|".join(BOILERPLATE))
+    phrase = (n <= rules.boilerplate_words) & F.lower(line).rlike(rf"\b(?:{'|'.join(BOILERPLATE)})\b")
     return navigation | symbols | shouted | phrase
 
 

@@ -55,6 +55,12 @@ def test_failing_lines_go_and_noisy_documents_are_rejected(spark):
     assert out[0].clean_text == good
 
 
+def test_phrases_inside_words_condemn_no_line(spark):
+    clean = ["She studied design in Milan.", "He wrote about it on his blog in May.", "The catalog in print costs more."]
+    text = "\n".join([*clean, "Sign in to go on", "Please log in.", "(Read more)"])
+    assert line_rules.clean_lines(docs_of(spark, [text])).first().clean_text == "\n".join(clean)
+
+
 def test_near_copies_share_a_class(spark):
     rng = random.Random(3)
     base = [prose(rng, 200) for _ in range(20)]
