@@ -8,11 +8,13 @@ Jaccard similarity of their bags. A shingle stops as soon as its next arrival
 comes later than the latest first arrival, so long documents cost little more
 than one arrival for each shingle.
 
-Slots are cut into bands. Documents agreeing on a whole band share a bucket,
-and each member of a bucket is linked to one head of the bucket, never to all
-other members, so links grow with the members and not with their square. A
-link counts once the exact Jaccard similarity of the shingle sets reaches the
-threshold. Documents linked through others form one class.
+Slots are cut into bands. Documents agreeing on a whole band share a bucket.
+Members of a bucket are first compared with a few heads of it, which joins
+most copies at a cost that grows with the members. Members still in different
+classes are then compared with each other: signatures block by block, and the
+texts of those that agree often enough. A link counts once the exact Jaccard
+similarity of the shingle sets reaches the threshold. Documents linked through
+others form one class.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Further heads, drawn at random, that members of a bucket still holding several classes are compared with.
 MORE_HEADS = 4
+#: Members of a bucket whose signatures are compared with those of as many others at a time.
+BLOCK = 64
 #: Pairs whose signatures agree on fewer slots are not compared in full. At similarity 0.8 the agreeing share
 #: has a standard deviation of 0.037, so this is five of them below.
 LEAST_AGREEMENT = 0.62
@@ -101,6 +105,24 @@ def _promising(batches):
         yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
 
 
+def _promising_apart(batches):
+    """Pairs of different classes, one of each of two blocks, that are worth an exact comparison."""
+    for batch in batches:
+        found = [np.zeros((0, 2), np.int64)]
+        for row in range(batch.num_rows):
+            (x, x_class, x_slots), (y, y_class, y_slots) = (
+                (held.field("node").to_numpy(), held.field("class").to_numpy(),
+                 np.frombuffer(b"".join(held.field("slots").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS))
+                for held in (batch.column(k)[row].values for k in (0, 1)))
+            apart = x_class[:, None] != y_class
+            if apart.any():
+                alike = np.count_nonzero(x_slots[:, None] == y_slots, axis=2) >= LEAST_AGREEMENT * BANDS * ROWS
+                i, j = np.nonzero(apart & alike)
+                found.append(np.stack([np.minimum(x[i], y[j]), np.maximum(x[i], y[j])], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
+
+
 def _shingle_sets(nodes: np.ndarray, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Shingle sets of the texts, one for each run of rows with the same node, and the set of each row."""
     new = np.append(True, nodes[1:] != nodes[:-1])
@@ -143,6 +165,11 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     a, b = (texts.select(F.col("node").alias(side), F.col("slots").alias(side + "_slots")) for side in ("src", "dst"))
     pairs = pairs.join(a, "src").join(b, "dst").select("src", "dst", "src_slots", "dst_slots").mapInArrow(
         _promising, "src long, dst long")
+    return _similar(pairs, texts)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets reach the threshold."""
     src = texts.select(F.col("node").alias("src"), F.col("text").alias("src_text"))
     dst = texts.select(F.col("node").alias("dst"), F.col("text").alias("dst_text"))
     full = pairs.join(src, "src").join(dst, "dst").select("src", "dst", "src_text", "dst_text")
@@ -178,14 +205,16 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "candidate-texts")
     links = _links(pairs, texts)
     classes = _classes(links)
-    # A member may resemble others of its bucket but not the head. Buckets still holding several
-    # classes get more heads, and members are compared with those of other classes.
-    members = members.select("key", "node").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    several = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    more = _links(_head_pairs(members.join(several.select("key"), "key"),
-                              [F.xxhash64("node", F.lit(turn)) for turn in range(MORE_HEADS)]), texts)
+    # A member may resemble others of its bucket but not the head.
+    members = members.select("key", "node")
+    more = _links(_head_pairs(_still_apart(members, classes), [
+        F.xxhash64("key", "node", F.lit(turn)) for turn in range(MORE_HEADS)]), texts)
     if not more.isEmpty():
-        classes = _classes(links.unionByName(more))
+        links = links.unionByName(more)
+        classes = _classes(links)
+    rest = _similar(_pairs_apart(_still_apart(members, classes), texts), texts)
+    if not rest.isEmpty():
+        classes = _classes(links.unionByName(rest))
 
     named = distinct.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     sizes = named.groupBy("class").agg(F.min("text_id").alias("class_id"), F.sum("copies").alias("class_size"))
@@ -200,6 +229,27 @@ def _classes(links: DataFrame) -> DataFrame:
     return written(connected_components(ends, links, "node").withColumnRenamed("component", "class"), "classes")
 
 
+def _still_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(key, node, class, n)`` for the ``n`` members of every bucket that holds several classes."""
+    members = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    several = members.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n")).filter("low < high")
+    return members.join(several.select("key", "n"), "key")
+
+
+def _pairs_apart(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs ``(src, dst)`` of a bucket's members in different classes whose signatures agree often enough.
+
+    Members go in blocks, so only promising pairs become rows.
+    """
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
+    blocks = written(members.join(texts.select("node", "slots"), "node").groupBy("key", block).agg(
+        F.collect_list(F.struct("node", "class", "slots")).alias("held")), "bucket-blocks")
+    others = blocks.select("key", F.col("block").alias("other"), F.col("held").alias("others"))
+    return written(blocks.join(others, "key").filter("block <= other").select("held", "others").mapInArrow(
+        _promising_apart, "src long, dst long").distinct(), "pairs-apart")
+
+
 def _head_pairs(members: DataFrame, ranks: list[F.Column]) -> DataFrame:
     """Each member of a bucket with the bucket's heads, the members highest by each rank, unless of its own class."""
     heads = members.groupBy("key").agg(F.array(*[

@@ -77,6 +77,16 @@ def test_near_copies_share_a_class(spark):
     assert near_copies.near_copy_classes(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_are_found_among_texts_of_one_template(spark):
+    rng = random.Random(13)
+    template, texts = prose(rng, 504), []
+    for _ in range(60):  # copies are 0.815 similar, other texts of the template 0.78
+        shared = prose(rng, 12)
+        texts += [" ".join(template + shared + prose(rng, 58)) for _ in range(2)]
+    out = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs_of(spark, texts)).collect()}
+    assert [out[i] for i in range(120)] == [i // 2 * 2 for i in range(120)]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     elements = rng.integers(1, 2**63, 300, dtype=np.uint64)
