@@ -6,7 +6,9 @@ it; each arrival falls on one of the signature's slots, and a slot keeps the
 shingle that arrived first. Two documents agree on a slot with the probability
 Jaccard similarity of their bags. A shingle stops as soon as its next arrival
 comes later than the latest first arrival, so long documents cost little more
-than one arrival for each shingle.
+than one arrival for each shingle. Where shingles repeat, the document is signed
+a second time with each of them once: copies are judged by their shingle sets,
+and a line repeated many times must not hide one.
 
 Slots are cut into bands. Documents agreeing on a whole band share a bucket.
 Members of a bucket are first compared with a few heads of it, which joins
@@ -64,10 +66,22 @@ def first_arrivals(element: np.ndarray, weight: np.ndarray, text: np.ndarray, n_
     return winner.reshape(n_texts, slots)
 
 
+def _band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One number for each band of every signature."""
+    slots = signatures.reshape(-1, BANDS, ROWS)
+    key = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), slots.shape[:2])
+    for r in range(ROWS):
+        key = mix(key + slots[:, :, r])
+    return key
+
+
 def _sign(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Per text one number for each band (null for a text without words) and the low byte of every slot."""
+    """Per text a number for each band (null for a text without words) and the low byte of every slot of its shingle set.
+
+    Texts with repeated shingles have the bands of both signatures, of the set and of the bag.
+    """
     data, offsets = text_bytes(texts)
-    keys, has_words, low = [], [], [np.zeros(0, np.uint8)]
+    keys, counts, low = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
     for i, j in text_slices(offsets):
         starts, ends, firsts = find_words(data, offsets[i:j + 1])
         shingle, text = hash_shingles(hash_words(data, starts, ends), firsts)
@@ -77,18 +91,19 @@ def _sign(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         new[1:] = (shingle[1:] != shingle[:-1]) | (text[1:] != text[:-1])
         at = np.flatnonzero(new)
         weight = np.diff(np.append(at, len(shingle))).astype(np.float64)
-        slots = first_arrivals(shingle[at], weight, text[at], j - i, BANDS * ROWS).reshape(j - i, BANDS, ROWS)
-        key = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (j - i, BANDS))
-        for r in range(ROWS):
-            key = mix(key + slots[:, :, r])
-        low.append(slots.astype(np.uint8).reshape(-1))
-        keys.append(key.reshape(-1))
-        has_words.append(np.diff(firsts) > 0)
-    flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-    known = np.concatenate(has_words) if has_words else np.zeros(0, bool)
-    flat = flat.reshape(-1, BANDS)[known].reshape(-1)
-    ends = np.concatenate([[0], np.cumsum(known * BANDS)]).astype(np.int32)
-    bands = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~known, False)), pa.array(flat))
+        shingle, text = shingle[at], text[at]
+        sets = first_arrivals(shingle, np.ones(len(at)), text, j - i, BANDS * ROWS)
+        repeating = np.unique(text[weight > 1])
+        own = np.isin(text, repeating)
+        bags = first_arrivals(shingle[own], weight[own], np.searchsorted(repeating, text[own]), len(repeating), BANDS * ROWS)
+        worded = np.flatnonzero(np.diff(firsts))
+        order = np.argsort(np.append(worded, repeating), kind="stable")
+        keys.append(_band_keys(np.concatenate([sets[worded], bags]))[order].reshape(-1))
+        counts.append(BANDS * np.bincount(np.append(worded, repeating), minlength=j - i))
+        low.append(sets.astype(np.uint8).reshape(-1))
+    count = np.concatenate(counts)
+    ends = np.append(0, np.cumsum(count)).astype(np.int32)
+    bands = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(count == 0, False)), pa.array(np.concatenate(keys).view(np.int64)))
     slots = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BANDS * ROWS), len(texts), [None, pa.py_buffer(np.concatenate(low))])
     return bands, slots.cast(pa.binary())
 

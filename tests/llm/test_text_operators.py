@@ -96,6 +96,16 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((slots[0] == slots[1]).mean() - 200 / 300) < 0.03
 
 
+def test_repeated_lines_hide_no_copy():
+    rng = random.Random(14)
+    line, rest = " ".join(prose(rng, 24)), " ".join(prose(rng, 180))
+    texts = [None, f"{line}\n{rest}", "\n".join([line] * 40 + [rest]), "", "one two"]
+    bands, slots = near_copies._sign(pa.array(texts))
+    assert [len(x or ()) // near_copies.BANDS for x in bands.to_pylist()] == [0, 1, 2, 0, 1] and bands.null_count == 2
+    once, often = (np.frombuffer(slots[i].as_py(), np.uint8) for i in (1, 2))
+    assert (once == often).mean() > near_copies.SIMILARITY and set(bands[1].as_py()) & set(bands[2].as_py())
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(5)
     items = [prose(rng, rng.choice([12, 40, 65])) for _ in range(40)]
