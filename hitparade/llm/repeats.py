@@ -1,14 +1,16 @@
 """Exact removal of long byte strings that occur more than once in the corpus.
 
-A suffix array of every byte position is out of reach at corpus size, so only
-some suffixes are sorted: those starting at anchors, the positions whose q-gram
-hash is the lowest among all q-grams of some 400-byte string. Equal strings have
-equal anchors, so every repeated string shows up as anchors with equal q-grams.
+A suffix array of every byte position is out of reach at corpus size, so no
+suffixes are sorted. Strings are compared by hashes of their bytes, and only
+around anchors, the positions whose q-gram hash is the lowest among all q-grams
+of some 400-byte string. Equal strings have equal anchors, so every repeated
+string shows up as anchors with equal q-grams.
 
 Anchors are first put into buckets by their q-gram. Each anchor stands for the
-range of 400-byte strings that it is the anchor of. A bucket is refined by the
-bucket identifiers of the q-grams at later and earlier offsets, as far as the
-strings of the range reach: ranges that agree throughout are repeated as a
+range of 400-byte strings that it is the anchor of. Ranges of a bucket are told
+apart by one hash of all bytes that their strings cover. Sums over a text's
+prefixes give such hashes for any length, where refining buckets offset by
+offset would take a shuffle each time. Ranges that agree are repeated as a
 whole. Ranges that differ from others of their bucket are cut into parts, which get
 buckets by the bytes that all their strings share, down to single strings. Ranges alone in their bucket
 leave at once, so every round handles only the ends of repeated passages.
