@@ -11,11 +11,12 @@ never lands in one task; the window sees at most one row per distinct score.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitparade.session import materialize
+from hitparade.session import materialize, written
 
 
 def _order(score: str, descending: bool, nulls_first: bool) -> Column:
@@ -25,6 +26,23 @@ def _order(score: str, descending: bool, nulls_first: bool) -> Column:
     return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
 
 
+def running_total(df: DataFrame, order: Sequence[Column], amount: Column, out: str) -> DataFrame:
+    """Attach the sum of ``amount`` over all rows that come before each row in ``order``; 0 for the first.
+
+    Rows are dealt to partitions by ranges of the order and stored, each partition is summed for itself,
+    and only the partitions' sums meet on the driver. No task holds more than one range, provided
+    that the order leaves few ties. ``df`` is read twice, so it should be a stored table.
+    """
+    ranges = written(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    sums = sorted(ranges.groupBy("_range").agg(F.sum(amount)).collect())
+    starts = [0, *accumulate(total for _, total in sums)]
+    offsets = df.sparkSession.createDataFrame(
+        [(part, start) for (part, _), start in zip(sums, starts)], "_range int, _start long")
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_start") + F.coalesce(F.sum(amount).over(before), F.lit(0))
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(out, total).drop("_range", "_start")
+
+
 def score_ranks(df: DataFrame, keys: Sequence[str], score: str, descending: bool = True,
                 nulls_first: bool = False) -> DataFrame:
     """One row per (keys, distinct score) with ``rank`` (gaps) and ``dense_rank``."""

@@ -6,7 +6,7 @@ import random
 
 from hitparade.functions.scoring import rounded_mean_hundredths
 from hitparade.operators.graph import connected_components, star_edges
-from hitparade.operators.ranking import rank_within, top_k_with_ties
+from hitparade.operators.ranking import rank_within, running_total, top_k_with_ties
 from pyspark.sql import functions as F
 
 
@@ -42,6 +42,15 @@ def test_global_rank_and_top_k_ties(spark):
     assert top == {"a", "b", "c"}
 
 
+def test_running_total_crosses_partitions(spark):
+    rng = random.Random(11)
+    rows = [(i, rng.randint(0, 9)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, n int").repartition(6)
+    got = {r.k: r.before for r in running_total(df, [F.desc("k")], F.col("n"), "before").collect()}
+    assert got == {k: sum(n for other, n in rows if other > k) for k, _ in rows}
+    assert running_total(df.limit(0), [F.desc("k")], F.col("n"), "before").count() == 0
+
+
 def test_rounded_mean_half_up(spark):
     df = spark.createDataFrame([(41, 40), (1, 8), (2, 3), (201, 2)], "s long, n long")
     got = [r.h for r in df.select(rounded_mean_hundredths(F.col("s"), F.col("n")).alias("h")).collect()]
