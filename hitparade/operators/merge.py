@@ -72,8 +72,8 @@ def upsert_keys(target: DataFrame, batches: DataFrame, keys: Sequence[str], valu
 
 
 def merge_counts(target_keys: DataFrame, batches: DataFrame, keys: Sequence[str], batch_col: str = "batch_id",
-                 order_col: str = "_order") -> DataFrame:
-    """Inserted, updated and total rows per batch, each against the table as it stood before it.
+                 order_col: str = "_order", per: Sequence[str] = ()) -> DataFrame:
+    """Inserted, updated and total rows per batch (and value of ``per``, some of the keys), each against the table as it stood before it.
 
     A key absent from the target is inserted by the first batch holding it and
     from then on matches exactly one row; a key present in the target matches
@@ -90,7 +90,7 @@ def merge_counts(target_keys: DataFrame, batches: DataFrame, keys: Sequence[str]
     marked = null_safe_join(with_stored, first, keys, "left")
     inserts = (F.col("_stored") == 0) & (F.col(batch_col) == F.col("_first_batch"))
     matched = F.when(F.col("_stored") > 0, F.col("_stored")).when(inserts, F.lit(0)).otherwise(F.lit(1))
-    counts = marked.groupBy(batch_col).agg(
+    counts = marked.groupBy(*per, batch_col).agg(
         F.sum(F.when(inserts, 1).otherwise(0)).cast("long").alias("inserted"),
         F.sum(matched).cast("long").alias("updated"))
     return counts.withColumn("total", F.col("inserted") + F.col("updated"))

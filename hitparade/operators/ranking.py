@@ -58,13 +58,22 @@ def score_ranks(df: DataFrame, keys: Sequence[str], score: str, descending: bool
     )
 
 
+def global_score_ranks(df: DataFrame, score: str, descending: bool = True, nulls_first: bool = False,
+                       dense: bool = False) -> DataFrame:
+    """``rank`` or ``dense_rank`` of every distinct score among all rows, with the distinct scores counted in parallel by ranges."""
+    counts = written(df.groupBy(score).agg(F.count("*").alias("_n")), "score-counts")
+    order = [_order(score, descending, nulls_first)]
+    before = running_total(counts, order, F.lit(1) if dense else F.col("_n"), "_before")
+    return before.select(score, (F.col("_before") + 1).cast("int").alias("dense_rank" if dense else "rank"))
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], score: str, out: str = "rank", descending: bool = True,
                 nulls_first: bool = False, dense: bool = False, bounded_groups: bool = False,
                 materialized: bool = False) -> DataFrame:
     """Attach RANK (or DENSE_RANK) of ``score`` within ``keys`` to every row.
 
-    With no keys this is a global rank; it still windows only the distinct
-    scores, so it does not funnel the table through one partition.
+    With no keys this is a global rank. If ``materialized``, its distinct scores are
+    ranked range by range in parallel; a plan that must stay lazy windows them in one task.
 
     ``bounded_groups`` says that no group can outgrow a fixed size whatever
     the data volume (for example the songs of one week's charts, bounded by
@@ -78,7 +87,10 @@ def rank_within(df: DataFrame, keys: Sequence[str], score: str, out: str = "rank
         return df.withColumn(out, (F.dense_rank() if dense else F.rank()).over(w).cast("int"))
     if materialized:
         df = materialize(df)
-    ranks = score_ranks(df, keys, score, descending, nulls_first)
+    if materialized and not keys:
+        ranks = global_score_ranks(df, score, descending, nulls_first, dense)
+    else:
+        ranks = score_ranks(df, keys, score, descending, nulls_first)
     ranks = ranks.select(*[F.col(k).alias(f"_k_{k}") for k in keys + [score]],
                          F.col("dense_rank" if dense else "rank").alias(out))
     cond = None

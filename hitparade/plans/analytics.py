@@ -65,11 +65,15 @@ def weekly_composite_chart_of(entries: DataFrame) -> DataFrame:
     return composite_chart(home_chart_rows(entries))
 
 
+def unified_rows(entries: DataFrame) -> DataFrame:
+    """Every single-market row plus the home market's top 100."""
+    return entries.filter((F.col("source") != MARKET_SOURCE) | (
+        (F.col("country_code") == HOME_MARKET) & (F.col("music_rank") <= CHART_DEPTH)))
+
+
 def unified_chart_of(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every single-market row plus the home market's top 100, with canonical names and points."""
-    cond = (F.col("source") != MARKET_SOURCE) | (
-        (F.col("country_code") == HOME_MARKET) & (F.col("music_rank") <= CHART_DEPTH))
-    rows = canonicalize(entries.filter(cond), rules)
+    """The rows of :func:`unified_rows` with canonical names and points."""
+    rows = canonicalize(unified_rows(entries), rules)
     return rows.select(parse_basedt("basedt").alias("basedt"), "music_name", "music_rank", "artist_name",
                        rank_points("music_rank").alias("score"), F.lower("source").alias("site_name"))
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import format_key, parse_basedt
+from hitparade.operators.canonical import matching_rules, prepare_rules
 from hitparade.operators.credits import split_artist_credits as split_credits
 from hitparade.operators.merge import null_safe_join
 from hitparade.operators.runs import CHART, SONG, movements, runs, song_weeks
-from hitparade.plans.analytics import unified_chart_of
+from hitparade.plans.analytics import unified_chart_of, unified_rows
 from hitparade.schemas import ENTRY_COLUMNS, MARKET_SOURCE, SINGLE_MARKET_SOURCES
 from hitparade.sources.tables import read_chart, read_rules, scan_charts_from
 
@@ -181,3 +182,21 @@ def source_overlap(spark: SparkSession, data_dir: str, sites=HOME_SITES) -> Data
     union = F.col("na") + F.col("nb") - F.col("shared")
     return present.select("basedt", "site_a", "site_b", F.col("shared").cast("long"),
                           (F.col("shared") / union).cast("double").alias("jaccard"))
+
+
+def alias_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every alias rule: how many chart rows it fits and how many it decides, and in which weeks.
+
+    Rules are matched with distinct names, each carrying the number of its rows, so a name that fills the
+    charts costs no more than a rare one. Rules fitting nothing, or always behind an earlier rule, show 0.
+    """
+    rules = prepare_rules(read_rules(spark, data_dir))
+    names = unified_rows(scan_charts_from(spark, data_dir)).groupBy("source", "music_name", "artist_name").agg(
+        F.count("*").alias("n"), F.min("basedt").alias("first"), F.max("basedt").alias("last"))
+    decides = F.col("decides")
+    usage = matching_rules(names, rules).groupBy("source", "field", "priority").agg(
+        F.sum("n").alias("matched_rows"), F.sum(F.when(decides, F.col("n"))).alias("decided_rows"),
+        F.min(F.when(decides, F.col("first"))).alias("first_week"), F.max(F.when(decides, F.col("last"))).alias("last_week"))
+    return rules.join(usage, ["source", "field", "priority"], "left").fillna(0, ["matched_rows", "decided_rows"]).select(
+        "source", "field", "priority", "match_value", "match_title", "replacement", "matched_rows", "decided_rows",
+        "first_week", "last_week")

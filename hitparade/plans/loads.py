@@ -22,13 +22,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitparade.operators.conform import conform_rows, wider_than_table
+from hitparade.operators.conform import conform_rows
 from hitparade.operators.merge import merge_counts, null_safe_join, replace_periods, upsert_keys
 from hitparade.schemas import ALL_SOURCES, MARKET_SOURCE
 from hitparade.session import materialize, new_work_dir, written
 from hitparade.sinks.store import ChartStore
-from hitparade.sources import pages as landing
-from hitparade.sources.extract import extract_pages
+from hitparade.sources.parsed import chart_rows, fitting, latest_fetches, parse_pages
 from hitparade.sources.tables import read_chart, read_pages, read_staged, scan_charts_from
 
 REPLACE_SOURCES = ("billboard", "genie")
@@ -46,59 +45,27 @@ def open_store(spark: SparkSession, data_dir: str, job: str, target: str | None
 
 # ------------------------------------------------------------------ pages
 
-def _filed_pages(spark: SparkSession, data_dir: str, first: str | None, last: str | None) -> DataFrame:
-    pages = read_pages(spark, data_dir)
-    if first:
-        pages = pages.filter(F.col("basedt") >= first)
-    return pages.filter(F.col("basedt") <= last) if last else pages
-
-
-def _extracted(store: ChartStore, pages: DataFrame) -> DataFrame:
-    """Rows of the pages, each page parsed once. Rows with a text wider than its column are set aside uncut."""
-    rows = written(extract_pages(pages), "extracted-rows")
-    wide = wider_than_table(F.col("source"))
-    store.set_aside(rows.filter(wide))
-    return rows.filter(~wide)
-
-
-def _page_batches(pages: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Extracted rows with the batch id (page id) and apply order (fetched_at, page_id) of their page."""
-    meta = pages.select("page_id", "fetched_at").dropDuplicates(["page_id"])
-    rows = extracted.filter(~F.col("error")).join(meta, "page_id")
-    return rows.withColumn("_order", F.struct("fetched_at", "page_id")).withColumnRenamed("page_id", "batch_id")
-
-
-def load_billboard_pages(store: ChartStore, pages: DataFrame) -> None:
+def load_billboard_pages(store: ChartStore, parsed: DataFrame) -> None:
     """Replace each week by the rows of its latest page that yields rows."""
-    pages = pages.filter(F.col("source") == "billboard")
-    batches = _page_batches(pages, _extracted(store, pages))
-    new_rows = replace_periods(batches.select("batch_id", "_order", *ROW_COLUMNS), ["basedt"])
-    store.replace_weeks("billboard", new_rows)
+    filled = parsed.filter((F.col("source") == "billboard") & (F.size(fitting()) > 0))
+    store.replace_weeks("billboard", chart_rows(latest_fetches(filled, ["basedt"])))
 
 
-def load_bugs_pages(store: ChartStore, pages: DataFrame) -> None:
+def load_bugs_pages(store: ChartStore, parsed: DataFrame) -> None:
     """Append the rows of every page not appended before."""
-    pages = pages.filter(F.col("source") == APPEND_SOURCE)
-    rows = _extracted(store, pages).filter(~F.col("error"))
+    rows = chart_rows(parsed.filter(F.col("source") == APPEND_SOURCE))
     store.append_once(APPEND_SOURCE, rows.select("page_id", *ROW_COLUMNS), "page_id")
 
 
-def genie_week_rows(store: ChartStore, pages: DataFrame) -> DataFrame:
+def genie_week_rows(parsed: DataFrame) -> DataFrame:
     """Rows of the genie weeks whose current first and second pages both exist, have html and are not broken."""
-    latest = landing.latest_pages(pages.filter(F.col("source") == "genie"), keys=["source", "basedt", "page_no"])
-    halves = latest.filter(F.col("page_no").isin(1, 2))
-    extracted = _extracted(store, halves)
-    broken = extracted.filter(F.col("error")).select("page_id").distinct().withColumn("broken", F.lit(True))
-    judged = halves.select("page_id", "basedt", "page_no", F.col("html").isNotNull().alias("has_html")).join(
-        broken, "page_id", "left")
-    good = F.col("has_html") & F.col("broken").isNull()
-    weeks = judged.groupBy("basedt").agg(F.sum(F.when(good, 1).otherwise(0)).alias("good_pages"))
-    complete = weeks.filter(F.col("good_pages") == 2).select("basedt")
-    rows = extracted.filter(~F.col("error")).join(halves.select("page_id"), "page_id", "left_semi")
-    return null_safe_join(rows, complete, ["basedt"], "left_semi")
-
-
-def load_genie_pages(store: ChartStore, pages: DataFrame, base: DataFrame | None = None) -> None:
+    halves = latest_fetches(parsed.filter((F.col("source") == "genie") & F.col("page_no").isin(1, 2)), ["basedt", "page_no"])
+    good = F.count_if(~F.col("html_missing") & ~F.col("broken"))
+    weeks = halves.groupBy("basedt").agg(good.alias("good"), F.flatten(F.collect_list(fitting())).alias("rows"))
+    return chart_rows(weeks.filter("good = 2").drop("good"), F.col("rows"))
+
+
+def load_genie_pages(store: ChartStore, parsed: DataFrame, base: DataFrame | None = None) -> None:
     """Replace each complete, unbroken genie week by the rows of both its pages.
 
     With ``base`` (the table before any page was applied), every week the
@@ -106,27 +73,46 @@ def load_genie_pages(store: ChartStore, pages: DataFrame, base: DataFrame | None
     qualify return to their ``base`` rows. This keeps an incremental load equal
     to one load of all pages, whatever order the pages arrive in.
     """
-    rows = genie_week_rows(store, pages).select(*ROW_COLUMNS)
+    rows = genie_week_rows(parsed).select(*ROW_COLUMNS)
     if base is None:
         store.replace_weeks("genie", rows)
         return
-    touched = pages.filter(F.col("source") == "genie").select("basedt").distinct()
+    touched = parsed.filter(F.col("source") == "genie").select("basedt").distinct()
     keep_base = null_safe_join(touched, rows.select("basedt").distinct(), ["basedt"], "left_anti")
     content = rows.unionByName(null_safe_join(base.select(*ROW_COLUMNS), keep_base, ["basedt"], "left_semi"))
     store.replace_weeks("genie", content, touched)
 
 
-def market_page_batches(store: ChartStore, pages: DataFrame) -> DataFrame:
-    """Rows of usable market pages; a page holding one key twice is rejected whole."""
-    usable = landing.drop_no_data_pages(pages.filter(F.col("source") == MARKET_SOURCE))
-    batches = _page_batches(usable, _extracted(store, usable))
-    repeated = batches.groupBy("batch_id", *MARKET_KEY).count().filter(F.col("count") > 1).select("batch_id").distinct()
-    return batches.join(repeated, "batch_id", "left_anti")
+def market_page_batches(parsed: DataFrame) -> DataFrame:
+    """Rows of usable market pages; a page holding one rank twice is rejected whole."""
+    ranks = F.transform(fitting(), lambda r: r["music_rank"])
+    usable = parsed.filter((F.col("source") == MARKET_SOURCE) & ~F.col("no_data") & (F.size(ranks) == F.size(F.array_distinct(ranks))))
+    rows = chart_rows(usable).withColumn("_order", F.struct("fetched_at", "page_id"))
+    return rows.withColumnRenamed("page_id", "batch_id").select("batch_id", "_order", *MARKET_ROW_COLUMNS)
+
+
+def load_parsed_pages(store: ChartStore, parsed: DataFrame, base_dir: str | None = None, sources=ALL_SOURCES) -> None:
+    """Load pages into the tables of ``sources``, each by its load mode; rows too wide for their table are set aside.
+
+    With ``base_dir``, ``parsed`` holds every page ever landed for the weeks it touches, and those weeks
+    are recomputed from the tables stored there.
+    """
+    parsed = parsed.filter(F.col("source").isin(*sources))
+    store.set_aside(chart_rows(parsed, F.filter("rows", lambda r: r["wide"])))
+    spark = store.spark
+    if "billboard" in sources:
+        load_billboard_pages(store, parsed)
+    if APPEND_SOURCE in sources:
+        load_bugs_pages(store, parsed)
+    if "genie" in sources:
+        load_genie_pages(store, parsed, base_dir and read_chart(spark, base_dir, "genie"))
+    if MARKET_SOURCE in sources:
+        merge_market_batches(store, market_page_batches(parsed), base_dir and read_chart(spark, base_dir, MARKET_SOURCE))
 
 
 def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame | None = None,
-                         weeks: DataFrame | None = None) -> DataFrame:
-    """Merge ordered market batches; returns per-batch counts (computed before the write).
+                         weeks: DataFrame | None = None) -> None:
+    """Merge ordered market batches, and keep each batch's counts per week (computed before the write).
 
     With ``base``, the touched weeks are recomputed from the base rows and all
     batches holding them, so repeated incremental merges equal one merge.
@@ -135,50 +121,45 @@ def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame
     # The batches feed both the counts and the merge; compute them (page parsing included) once.
     batches = materialize(batches)
     stored = store.read(MARKET_SOURCE) if base is None else base
-    counts = merge_counts(stored.select(*MARKET_KEY), batches, MARKET_KEY)
-    counts_path = os.path.join(store.root, "_merge_counts")
-    counts.write.mode("append").parquet(counts_path)
     touched = batches.select("basedt").distinct() if weeks is None else weeks
     target = null_safe_join(stored, touched, ["basedt"], "left_semi")
+    counts = merge_counts(target.select(*MARKET_KEY), batches, MARKET_KEY, per=["basedt"])
+    store.merge_counts().replace(counts, touched)
     merged = upsert_keys(target, batches.select("batch_id", "_order", *MARKET_ROW_COLUMNS), MARKET_KEY, MERGE_VALUES)
     store.replace_weeks(MARKET_SOURCE, merged, touched)
-    return store.spark.read.parquet(counts_path)
 
 
-def load_spotify_pages(store: ChartStore, pages: DataFrame, base: DataFrame | None = None) -> None:
-    merge_market_batches(store, market_page_batches(store, pages), base)
+def _load_filed_pages(spark: SparkSession, data_dir: str, source: str, target: str | None, first: str | None,
+                      last: str | None) -> DataFrame:
+    """Load one source's stored pages; its table as it stands afterwards."""
+    store = open_store(spark, data_dir, f"load_{source}_week", target)
+    pages = read_pages(spark, data_dir, first, last).filter(F.col("source") == source)
+    load_parsed_pages(store, written(parse_pages(pages), "parsed-pages"), sources=[source])
+    return store.read(source)
 
 
 def load_billboard_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
                         last: str | None = None) -> DataFrame:
     """Replace each week of billboard_chart by its latest stored hot-list page that yields rows."""
-    store = open_store(spark, data_dir, "load_billboard_week", target)
-    load_billboard_pages(store, _filed_pages(spark, data_dir, first, last))
-    return store.read("billboard")
+    return _load_filed_pages(spark, data_dir, "billboard", target, first, last)
 
 
 def load_bugs_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
                    last: str | None = None) -> DataFrame:
     """Append the rows of every stored bugs page to bugs_chart, each page once."""
-    store = open_store(spark, data_dir, "load_bugs_week", target)
-    load_bugs_pages(store, _filed_pages(spark, data_dir, first, last))
-    return store.read(APPEND_SOURCE)
+    return _load_filed_pages(spark, data_dir, APPEND_SOURCE, target, first, last)
 
 
 def load_genie_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
                     last: str | None = None) -> DataFrame:
     """Replace every complete, unbroken genie week by both its pages' rows."""
-    store = open_store(spark, data_dir, "load_genie_week", target)
-    load_genie_pages(store, _filed_pages(spark, data_dir, first, last))
-    return store.read("genie")
+    return _load_filed_pages(spark, data_dir, "genie", target, first, last)
 
 
 def load_spotify_week(spark: SparkSession, data_dir: str, target: str | None = None, first: str | None = None,
                       last: str | None = None) -> DataFrame:
     """Merge every market's usable pages into spotify_chart on (week, market, rank)."""
-    store = open_store(spark, data_dir, "load_spotify_week", target)
-    load_spotify_pages(store, _filed_pages(spark, data_dir, first, last))
-    return store.read(MARKET_SOURCE)
+    return _load_filed_pages(spark, data_dir, MARKET_SOURCE, target, first, last)
 
 
 # ------------------------------------------------------------ staged rows

@@ -60,7 +60,7 @@ def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("country_code") != GLOBAL_MARKET, F.col("country_code"))).cast("long")
         .alias("markets"),
         F.min("music_rank").alias("best_rank"))
-    ranked = rank_within(per_artist, [], "entries", out="overall_rank")
+    ranked = rank_within(per_artist, [], "entries", out="overall_rank", materialized=True)
     return ranked.select("artist", "entries", "markets", "best_rank", "overall_rank")
 
 
@@ -92,7 +92,11 @@ def artist_first_abroad(spark: SparkSession, data_dir: str, home: str = HOME_MAR
 def home_share_by_market(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, home: str = HOME_MARKET) -> DataFrame:
     """Per foreign market and month: share of chart positions crediting a home-market artist."""
     market = _market(spark, data_dir)
-    home_set = home_artist_set(market, as_of, home)
+    return home_share_of(market, home_artist_set(market, as_of, home), home)
+
+
+def home_share_of(market: DataFrame, home_set: DataFrame, home: str = HOME_MARKET) -> DataFrame:
+    """Per foreign market and month, the positions of ``market`` crediting an artist of ``home_set``."""
     foreign = market.filter(F.col("country_code") != home).withColumn(
         "month", format_month(parse_basedt("basedt"))).filter(F.col("month").isNotNull())
     matched = matching_credits(foreign, home_set).withColumn("home", F.lit(1))

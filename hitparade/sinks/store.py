@@ -7,10 +7,11 @@ a partition, so each rewritten one also gets a marker saying whether it holds
 rows, and reading leaves out those marked empty. Markers outlast the process
 that wrote them, so a restarted stream can still withdraw what it loaded before.
 
-The append-only source is additionally partitioned by ``load_id`` (the page
-or batch the rows came from). An append overwrites the partitions of its own
-``load_id``, so replaying a load (after a restart, or a replayed micro-batch)
-rewrites the same partitions instead of adding rows.
+Rows of the append-only source keep a ``load_id`` (the page or batch they came
+from). An append rewrites the weeks it touches with the rows they hold and
+those of loads not seen there before. Replaying a load (after a restart, or a
+replayed micro-batch) therefore adds nothing, and the number of files follows
+the number of weeks, however many loads brought the rows.
 
 A store can sit on top of a base folder of stored tables: its own folder then
 holds only the weeks loads rewrote (and the appended loads), and reading a
@@ -38,12 +39,6 @@ from hitparade.sources.tables import read_chart, read_typed, tag_source
 APPEND_SOURCES = ("bugs",)
 
 
-def partition_columns(source: str) -> list[str]:
-    if source in APPEND_SOURCES:
-        return ["basedt", "load_id"]
-    return ["basedt"]
-
-
 def storage_schema(source: str) -> T.StructType:
     schema = table_schema(source)
     if source in APPEND_SOURCES:
@@ -84,9 +79,29 @@ class UnitTable:
         fields = [self.schema[name] for name in self.unit]
         return read_typed(self.spark, self._marks_path, T.StructType([*fields, T.StructField("filled", T.BooleanType())]))
 
-    def read(self) -> DataFrame:
-        return null_safe_join(read_typed(self.spark, self.path, self.schema), self.marks().filter(~F.col("filled")),
-                              self.unit, "left_anti")
+    def read(self, units: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of ``units``, whose folders alone are then read."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        rows = read_typed(self.spark, self.path, self.schema)
+        if units is not None:
+            wanted = units.select(*self.unit).distinct().collect()  # at most the units that one load touches
+            for name in self.unit:
+                rows = rows.filter(F.col(name).isin({u[name] for u in wanted} - {None}) | F.col(name).isNull())
+            rows = null_safe_join(rows, units.select(*self.unit).distinct(), self.unit, "left_semi")
+        return null_safe_join(rows, self.marks().filter(~F.col("filled")), self.unit, "left_anti")
+
+    def add(self, rows: DataFrame, id_col: str) -> None:
+        """Add ``rows`` to what their units hold, without those whose ``id_col`` a unit holds already."""
+        key = [*self.unit, id_col]
+        held = self.read(rows)
+        new = null_safe_join(rows.select(*self.schema.names), held.select(*key).distinct(), key, "left_anti")
+        self.replace(held.unionByName(new))
+
+    def exchange(self, rows: DataFrame, id_col: str, ids: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows with one of ``ids`` (``id_col`` and the unit)."""
+        kept = null_safe_join(self.read(ids), ids.distinct(), [*self.unit, id_col], "left_anti")
+        self.replace(kept.unionByName(rows.select(*self.schema.names)), ids)
 
 
 class ChartStore:
@@ -98,7 +113,7 @@ class ChartStore:
         self.base_dir: str | None = None
 
     def _own(self, source: str) -> UnitTable:
-        return UnitTable(self.spark, os.path.join(self.root, f"{source}_chart"), storage_schema(source), partition_columns(source))
+        return UnitTable(self.spark, os.path.join(self.root, f"{source}_chart"), storage_schema(source), ["basedt"])
 
     def initialize_from(self, data_dir: str, sources=None) -> "ChartStore":
         """Use the stored chart tables in ``data_dir`` as the base the store's own weeks overlay."""
@@ -127,20 +142,17 @@ class ChartStore:
 
     def rewrite_loads(self, source: str, rows: DataFrame, id_col: str, loads: DataFrame) -> None:
         """Make ``rows`` the whole content of the ``loads`` (``basedt`` and ``id_col``) of an append-only table."""
-        self._own(source).replace(rows.withColumnRenamed(id_col, "load_id"), loads.withColumnRenamed(id_col, "load_id"))
+        self._own(source).exchange(
+            rows.withColumnRenamed(id_col, "load_id"), "load_id", loads.withColumnRenamed(id_col, "load_id"))
 
     def append_once(self, source: str, rows: DataFrame, id_col: str) -> None:
-        """Append each ``id_col`` group at most once, however often this is called with it.
+        """Append each ``id_col`` group at most once, however often this is called with it."""
+        self._own(source).add(rows.withColumnRenamed(id_col, "load_id"), "load_id")
 
-        Rows of ids already present are skipped; the rest overwrite the
-        partitions of their own id, so a replay after a failure between the
-        check and the write still leaves one copy.
-        """
-        own = self._own(source)
-        rows = rows.withColumnRenamed(id_col, "load_id")
-        if own.exists():
-            rows = rows.join(own.marks().filter("filled").select("load_id").distinct(), "load_id", "left_anti")
-        own.replace(rows)
+    def merge_counts(self) -> UnitTable:
+        """Rows inserted and updated by each batch merged into a week."""
+        schema = "basedt string, batch_id long, inserted long, updated long, total long"
+        return UnitTable(self.spark, os.path.join(self.root, "_merge_counts"), T.StructType.fromDDL(schema), ["basedt"])
 
     def set_aside(self, rows: DataFrame) -> None:
         """Keep rows too wide for their table, whole, by source and week."""

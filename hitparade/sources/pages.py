@@ -1,4 +1,4 @@
-"""The landing area of stored pages: current fetches, no-data pages and the page manifest."""
+"""The landing area of stored pages: no-data pages and the pages every chart week should have."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import format_key, parse_basedt, week_start
-from hitparade.schemas import PAGE_COLUMNS
 
 # Texts a service shows instead of a chart when it has no data for the request.
 NO_DATA_MARKERS = ("No data available", "데이터를 사용할 수 없습니다")
@@ -31,26 +30,19 @@ def drop_no_data_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("html").isNotNull() & ~has_no_data_marker("html"))
 
 
-def latest_pages(pages: DataFrame, keys=PAGE_KEY) -> DataFrame:
-    """The current fetch per page key: greatest ``fetched_at``, then greatest ``page_id``.
-
-    One aggregation with a max over a struct ordered by (fetched_at, page_id);
-    it combines map-side, so only one candidate per key and task is shuffled.
-    A NULL ``country_code`` is one key value.
-    """
-    keys = list(keys)
-    rest = [c for c in PAGE_COLUMNS if c not in keys]
-    ordered = ["fetched_at", "page_id"] + [c for c in rest if c not in ("fetched_at", "page_id")]
-    best = pages.groupBy(*keys).agg(F.max(F.struct(*ordered)).alias("_best"))
-    return best.select(*[F.col(k) if k in keys else F.col(f"_best.{k}").alias(k) for k in PAGE_COLUMNS])
-
-
 def week_range_of(pages: DataFrame) -> DataFrame:
     """One row with the first and last Monday of the weeks the pages are filed under."""
     d = parse_basedt("basedt")
     return pages.agg(week_start(F.min(d)).alias("first_week"), week_start(F.max(d)).alias("last_week"))
 
 
+def page_kinds(markets: DataFrame) -> DataFrame:
+    """The pages every chart week should have: ``(source, country_code, page_no)``, for the given markets."""
+    fixed = markets.sparkSession.createDataFrame(
+        [(s, None, p) for s, p in SINGLE_MARKET_PAGES], "source string, country_code string, page_no int")
+    return fixed.unionByName(markets.select(F.lit("spotify").alias("source"), "country_code", F.lit(1).alias("page_no")))
+
+
 def expected_pages(bounds: DataFrame, markets: DataFrame) -> DataFrame:
     """Every page key that should have landed for the weeks between ``bounds``.
 
@@ -59,14 +51,9 @@ def expected_pages(bounds: DataFrame, markets: DataFrame) -> DataFrame:
     ``country_code`` column. Each page kind explodes its own list of weeks, so
     no join multiplies two data-sized inputs.
     """
-    spark = bounds.sparkSession
-    fixed = spark.createDataFrame([(s, None, p) for s, p in SINGLE_MARKET_PAGES],
-                                  "source string, country_code string, page_no int")
-    market_pages = markets.select(F.lit("spotify").alias("source"), "country_code", F.lit(1).alias("page_no"))
-    kinds = fixed.unionByName(market_pages)
     weeks = F.sequence(week_start("first_week"), week_start("last_week"), F.expr("interval 7 days"))
     one_row = bounds.select("first_week", "last_week")
-    expanded = kinds.crossJoin(F.broadcast(one_row)).filter(
+    expanded = page_kinds(markets).crossJoin(F.broadcast(one_row)).filter(
         F.col("first_week").isNotNull() & (F.col("first_week") <= F.col("last_week")))
     return expanded.select("source", "country_code", F.explode(weeks).alias("week"), "page_no").select(
         "source", "country_code", format_key("week").alias("basedt"), "page_no")

@@ -57,8 +57,12 @@ def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, table_path(data_dir, "alias_rules"), RULE_SCHEMA)
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_typed(spark, table_path(data_dir, "chart_pages"), PAGE_SCHEMA)
+def read_pages(spark: SparkSession, data_dir: str, first: str | None = None, last: str | None = None) -> DataFrame:
+    """The stored pages, or those filed under the weeks from ``first`` to ``last`` (``yyyyMMdd``, both included)."""
+    pages = read_typed(spark, table_path(data_dir, "chart_pages"), PAGE_SCHEMA)
+    if first:
+        pages = pages.filter(F.col("basedt") >= first)
+    return pages.filter(F.col("basedt") <= last) if last else pages
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Each job reads its input as a file stream with a fixed schema and applies
 every micro-batch with ``foreachBatch``:
 
-1. the micro-batch is recorded in a *landed* table partitioned by micro-batch
-   id; a replayed micro-batch (after a restart) overwrites its own partition,
-   so nothing is recorded twice;
+1. what the micro-batch brought is added to a *landed* table (pages as their
+   parsed rows, by source and week; staged rows by batch), where a replayed
+   micro-batch (after a restart) adds nothing;
 2. the chart weeks the micro-batch touches are recomputed from the starting
    tables and *everything landed so far* for those weeks, with the same
    functions the batch loads use, and only those week partitions are
@@ -32,11 +32,11 @@ from hitparade.operators.conform import conform_rows
 from hitparade.operators.merge import null_safe_join
 from hitparade.plans import loads
 from hitparade.plans.analytics import weekly_composite_chart_of
-from hitparade.plans.ingest import page_yields, status_of
+from hitparade.plans.ingest import status_from_yields
 from hitparade.schemas import ALL_SOURCES, MARKET_SOURCE, PAGE_SCHEMA, STAGED_SCHEMA
-from hitparade.session import new_work_dir
+from hitparade.session import new_work_dir, written
 from hitparade.sinks.store import ChartStore, UnitTable
-from hitparade.sources import pages as landing
+from hitparade.sources.parsed import FETCH_SCHEMA, PARSED_SCHEMA, page_yields, parse_pages
 from hitparade.sources.tables import read_chart, read_typed, table_path
 
 BATCH_COL = "_micro_batch"
@@ -80,32 +80,24 @@ def _run(stream: DataFrame, apply, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _touched(pages: DataFrame, landed: DataFrame) -> DataFrame:
-    weeks = pages.select("source", "basedt").distinct()
-    return null_safe_join(landed, weeks, ["source", "basedt"], "left_semi")
-
-
-def apply_pages(store: ChartStore, base_dir: str, pages: DataFrame) -> None:
-    """Recompute the weeks ``pages`` covers in every table from the base tables and ``pages``."""
-    spark = store.spark
-    loads.load_billboard_pages(store, pages)
-    loads.load_bugs_pages(store, pages)
-    loads.load_genie_pages(store, pages, base=read_chart(spark, base_dir, "genie"))
-    loads.load_spotify_pages(store, pages, base=read_chart(spark, base_dir, MARKET_SOURCE))
-
-
 def stream_landed_pages(spark: SparkSession, data_dir: str, work: str, on_update=None,
-                        files_per_trigger: int | None = None, pages_path: str | None = None) -> ChartStore:
-    """Stream the landing area into a store started from ``data_dir``; resumable from ``work``."""
+                        files_per_trigger: int | None = None, pages_path: str | None = None,
+                        sources=ALL_SOURCES) -> ChartStore:
+    """Stream the landing area into a store started from ``data_dir``; resumable from ``work``.
+
+    A page's HTML is read once, when it lands. Its chart rows are kept by source and week, and a
+    micro-batch reads those of the weeks it touches. ``on_update(store, batch, batch_id)``
+    runs after each micro-batch.
+    """
     store = ChartStore(spark, os.path.join(work, "tables")).initialize_from(data_dir, ALL_SOURCES)
-    landed = Landed(spark, os.path.join(work, "landed"), PAGE_SCHEMA)
+    landed = UnitTable(spark, os.path.join(work, "landed"), PARSED_SCHEMA, ["source", "basedt"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        landed.record(batch, batch_id)
-        pages = _touched(batch, landed.read())
-        apply_pages(store, data_dir, pages)
+        parsed = written(parse_pages(batch.filter(F.col("source").isin(*sources))), "parsed-pages")
+        landed.add(parsed, "page_id")
+        loads.load_parsed_pages(store, landed.read(parsed), data_dir, sources)
         if on_update is not None:
-            on_update(store, batch)
+            on_update(store, batch, batch_id)
 
     stream = read_stream(spark, pages_path or table_path(data_dir, "chart_pages"), PAGE_SCHEMA, files_per_trigger)
     _run(stream, apply, os.path.join(work, "checkpoint"))
@@ -132,7 +124,7 @@ def streaming_composite_chart(spark: SparkSession, data_dir: str, work: str | No
     store = ChartStore(spark, os.path.join(work, "tables")).initialize_from(data_dir)
     chart.replace(weekly_composite_chart_of(store.tables(ALL_SOURCES)))
 
-    def refresh(store: ChartStore, batch: DataFrame) -> None:
+    def refresh(store: ChartStore, batch: DataFrame, batch_id: int) -> None:
         weeks = batch.select("basedt").distinct()
         rows = null_safe_join(store.tables(ALL_SOURCES), weeks, ["basedt"], "left_semi")
         chart.replace(weekly_composite_chart_of(rows), weeks.select(parse_basedt("basedt").alias("basedt")))
@@ -142,12 +134,7 @@ def streaming_composite_chart(spark: SparkSession, data_dir: str, work: str | No
 
 
 YIELD_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()), T.StructField("country_code", T.StringType()),
-    T.StructField("basedt", T.StringType()), T.StructField("page_no", T.IntegerType()),
-    T.StructField("page_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("rows", T.LongType()), T.StructField("broken", T.BooleanType()),
-    T.StructField("html_missing", T.BooleanType()),
-])
+    *[field for field in FETCH_SCHEMA if field.name != "no_data"], T.StructField("rows", T.LongType())])
 
 
 def streaming_ingest_status(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -163,9 +150,7 @@ def streaming_ingest_status(spark: SparkSession, data_dir: str, work: str | None
     markets = read_chart(spark, data_dir, MARKET_SOURCE).select("country_code").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_page = page_yields(batch.withColumn("html_missing", F.col("html").isNull()))
-        fetched = batch.select("page_id", "fetched_at").dropDuplicates(["page_id"])
-        yields.record(per_page.join(fetched, "page_id").select(*[f.name for f in YIELD_SCHEMA.fields]), batch_id)
+        yields.record(page_yields(parse_pages(batch)), batch_id)
         status = status_from_yields(yields.read(), markets)
         status.write.mode("overwrite").parquet(status_path)
 
@@ -175,15 +160,6 @@ def streaming_ingest_status(spark: SparkSession, data_dir: str, work: str | None
         .parquet(status_path)
 
 
-def status_from_yields(yields: DataFrame, markets: DataFrame) -> DataFrame:
-    """The crawl report from per-page yields: the latest fetch per page key decides."""
-    key = landing.PAGE_KEY
-    latest = yields.groupBy(*key).agg(F.max(F.struct("fetched_at", "page_id", "rows", "broken", "html_missing")).alias("_l"))
-    latest = latest.select(*key, "_l.page_id", "_l.rows", "_l.broken", "_l.html_missing")
-    expected = landing.expected_pages(landing.week_range_of(yields), markets)
-    return status_of(expected, latest)
-
-
 STAGED_KEY = "batch_id"
 
 
