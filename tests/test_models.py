@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from hitparade.plans import aliases, approx, forecast
+from hitparade.plans import aliases, approx, forecast, reach
 from hitparade.sources.tables import read_chart, scan_charts_from
 
 
@@ -42,6 +42,30 @@ def test_next_week_rank_forecast_beats_current_rank(spark, sf001):
     assert (merged["predicted_rank"] - target).abs().mean() < (merged["music_rank"] - target).abs().mean()
 
 
+def test_market_reach_forecast_beats_the_current_number(spark, sf001):
+    out = reach.market_reach_forecast(spark, sf001).toPandas()
+    counts = read_chart(spark, sf001, "spotify").filter("music_id <> ''").groupBy("music_id", "basedt").agg(
+        F.count_distinct("country_code").alias("later")).toPandas()
+    counts["basedt"] = (pd.to_datetime(counts["basedt"], format="%Y%m%d", errors="coerce")
+                        - pd.Timedelta(days=28)).dt.strftime("%Y%m%d")
+    known = out[out["basedt"].isin(set(counts["basedt"]))].merge(counts, how="left", on=["music_id", "basedt"])
+    later = known["later"].fillna(0)
+    assert out["basedt"].min() >= "20250101" and len(known) < len(out)
+    assert not out.duplicated(["basedt", "music_id"]).any()
+    assert (known["predicted_markets"] - later).abs().mean() < 0.9 * (known["markets"] - later).abs().mean()
+
+
+def test_market_reach_features_do_not_look_ahead(spark):
+    rows = [(f"202406{day:02}", market, "t", 10 * n, "S", "A") for day in (3, 10, 17) for n, market in enumerate("XYZ", 1)]
+    schema = "basedt string, country_code string, music_id string, music_rank int, music_name string, artist_name string"
+    whole, start = (reach.reach_history(spark.createDataFrame(r, schema)).filter("week <= '2024-06-10'").drop("later")
+                    for r in (rows, rows[:6]))
+    assert sorted(whole.collect()) == sorted(start.collect())
+    late = reach.reach_history(spark.createDataFrame([*rows, ("20240708", "X", "u", 1, "S", "A")], schema))
+    assert {(r.music_id, r.week.day): r.later for r in late.collect()} == {
+        ("t", 3): None, ("t", 10): 0, ("t", 17): None, ("u", 8): None}
+
+
 def test_alias_model_held_out_accuracy(spark, sf001):
     assert aliases.alias_match_quality(spark, sf001) >= 0.8
 
