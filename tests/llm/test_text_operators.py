@@ -214,13 +214,34 @@ def test_archive_round_trip(spark):
     assert Counter(map(tuple, archive.find_captures(archive.write_archive(pages), keys).collect())) == want
 
 
+def main_texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in wrappers.extract_main_text(pages).collect()}
+
+
 def test_main_text_leaves_furniture_out(spark):
     page = ("<html><body><nav><a>Menu</a></nav><div class='cookie-notice'>We use</div><main><h1>A &amp; B</h1><p>One <b>two</b>\n three"
             "<p>{}<br>end</p><section>Ever the same</section><div id=comments><p>Nice</p></div></main><footer>f</footer><script>'</p>'</script>")
-    rows = [(i, f"http://a.example/{i}", page.format(f"body {i}")) for i in range(8)] + [(90, None, None)]
-    out = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert out[3] == "One two three\nbody 3 end" and out[90] == ""  # what all pages share at its place is template
-    assert wrappers.main_text(page.format("x")) == "A & B\nOne two three\nx end\nEver the same"
+    rows = [(i, f"http://a.example/{i}", page.format(f"body {i}")) for i in range(8)] + [(90, None, None), (91, "", "")]
+    out = main_texts(spark, rows)
+    assert out[3] == "A & B\nOne two three\nbody 3 end\nEver the same"  # an article keeps what all pages share
+    assert out[90] == out[91] == "" and main_texts(spark, rows[:1])[0] == out[3].replace("3", "0")
+
+
+def test_unmarked_pages_are_matched_with_their_wrapper(spark):
+    page = ("<div><div><a>go {0}</a></div><div><a>see {0}</a></div></div><div><span>Site of songs</span></div>"
+            "<section><h2>Title {0}</h2><p>Text {0} and <a>a link</a></p><p>More {1}</p></section>")
+    rows = [(i, f"http://plain.example/{i}", page.format(i, i % 2)) for i in range(9)]
+    rows += [(50 + i, f"http://copies.example/{i}", page.format("x", "y")) for i in range(9)]  # one page, nine times
+    out = main_texts(spark, rows)
+    assert out[4] == "Title 4\nText 4 and a link\nMore 0"
+    assert out[52] == "go x\nsee x\nSite of songs\nTitle x\nText x and a link\nMore y"
+
+
+def test_pages_with_very_many_open_elements(spark):
+    deep = "<div class=a>" * 100_000 + "deep" + "</p></i>" * 1000
+    assert main_texts(spark, [(i, f"http://deep.example/{i}", deep + str(i)) for i in range(3)]) == {
+        i: f"deep\n{i}" for i in range(3)}
 
 
 def test_small_hosts_are_not_condemned_by_few_pages(spark):
