@@ -1,33 +1,50 @@
 """A small, lenient HTML tree for reading stored chart pages inside Spark tasks.
 
-Built on the standard library's ``html.parser`` (no third-party parser is
-needed on the executors). Entities are decoded, unknown or unclosed tags are
-tolerated: an end tag closes the nearest open element of that name and is
-ignored when none is open. Only what the page extractors need is provided.
+Pages are cut into tags and texts by one regular expression, and a tag's
+attributes are read only when they are asked for, since most elements are passed over.
+Entities are decoded, unknown or unclosed tags are tolerated: an end tag
+closes the nearest open element of that name and is ignored when none is open.
+Only what the page extractors need is provided.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 VOID_TAGS = frozenset({
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
     "track", "wbr",
 })
+#: Elements whose contents are no markup.
+RAW_TAGS = frozenset({"script", "style"})
+
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+#: A slash that ends an unquoted value and doesn't close the element.
+_VALUE_SLASH = re.compile(r"""=\s*[^\s"'=]*/$""")
 
 
 class Node:
     """An element; ``children`` holds ``Node`` objects and text strings in document order."""
 
-    __slots__ = ("tag", "attrs", "children", "parent", "order")
+    __slots__ = ("tag", "_source", "_attrs", "children", "parent", "order")
 
-    def __init__(self, tag: str, attrs: dict[str, str], parent: "Node | None", order: int):
+    def __init__(self, tag: str, attributes: str, parent: "Node | None", order: int):
         self.tag = tag
-        self.attrs = attrs
+        self._source = attributes
+        self._attrs: dict[str, str] | None = None
         self.children: list = []
         self.parent = parent
         self.order = order
 
+    @property
+    def attrs(self) -> dict[str, str]:
+        if self._attrs is None:
+            self._attrs = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(self._source)}
+        return self._attrs
+
     @property
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
@@ -42,11 +59,12 @@ class Node:
 
     def iter(self):
         """All descendant elements in document order (excluding this one)."""
-        stack = list(reversed(self.elements()))
+        stack = self.children[::-1]
         while stack:
             node = stack.pop()
-            yield node
-            stack.extend(reversed(node.elements()))
+            if isinstance(node, Node):
+                yield node
+                stack += node.children[::-1]
 
     def find(self, pred):
         for node in self.iter():
@@ -91,46 +109,42 @@ class Node:
             self.parent = None
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None, 0)
-        self.stack = [self.root]
-        self.count = 0
-
-    def _new(self, tag, attrs):
-        self.count += 1
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1], self.count)
-        self.stack[-1].children.append(node)
-        return node
-
-    def handle_starttag(self, tag, attrs):
-        node = self._new(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self._new(tag, attrs)
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        if not data:
-            return
-        children = self.stack[-1].children
-        if children and isinstance(children[-1], str):
-            children[-1] += data
-        else:
-            children.append(data)
-
-
 def parse_html(html: str) -> Node:
     """Parse a page into a tree rooted at a ``#document`` node."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    root = Node("#document", "", None, 0)
+    stack, at, count = [root], 0, 0
+
+    def add_text(text: str) -> None:
+        children = stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += text
+        elif text:
+            children.append(text)
+
+    while found := _TAG.search(html, at):
+        if found.start() > at:
+            add_text(unescape(html[at:found.start()]))
+        at = found.end()
+        closing, name, rest = found.groups()
+        if not name:
+            continue
+        name = name.lower()
+        if closing:
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == name:
+                    del stack[i:]
+                    break
+            continue
+        count += 1
+        node = Node(name, rest, stack[-1], count)
+        stack[-1].children.append(node)
+        if name in VOID_TAGS or (rest.endswith("/") and not _VALUE_SLASH.search(rest)):
+            continue
+        stack.append(node)
+        if name in RAW_TAGS:
+            end = re.compile(f"</{name}", re.I).search(html, at)
+            stop = end.start() if end else len(html)
+            add_text(html[at:stop])
+            at = stop
+    add_text(unescape(html[at:]))
+    return root
