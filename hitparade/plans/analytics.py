@@ -246,12 +246,12 @@ ANALYTIC_VIEWS = (
 )
 
 
-def publish_views(spark: SparkSession, entries: DataFrame, rules: DataFrame, as_of=REPORT_DATE) -> list[str]:
-    """Register the seven analytics as temporary views; they stay lazy over the stored tables."""
+def all_analytics(entries: DataFrame, rules: DataFrame, as_of=REPORT_DATE) -> dict[str, DataFrame]:
+    """The seven analytics by their published names, lazy over ``entries``."""
     market = entries.filter(F.col("source") == MARKET_SOURCE).select(
         "basedt", "country_code", "music_id", "music_name", "music_rank", "artist_name")
     unified = unified_chart_of(entries, rules)
-    views = {
+    return {
         "all_chart_byperiod": weekly_composite_chart_of(entries),
         "integrated_chart": unified,
         "integrated_chart_summary": all_time_leaderboard_of(unified),
@@ -260,6 +260,11 @@ def publish_views(spark: SparkSession, entries: DataFrame, rules: DataFrame, as_
         "top1_monthly_chart": monthly_champions_of(entries, as_of),
         "top5_monthly_chart_by_site": monthly_top_by_site_of(entries),
     }
+
+
+def publish_views(spark: SparkSession, entries: DataFrame, rules: DataFrame, as_of=REPORT_DATE) -> list[str]:
+    """Register the seven analytics as temporary views; they stay lazy over the stored tables."""
+    views = all_analytics(entries, rules, as_of)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)

@@ -200,3 +200,27 @@ def alias_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.join(usage, ["source", "field", "priority"], "left").fillna(0, ["matched_rows", "decided_rows"]).select(
         "source", "field", "priority", "match_value", "match_title", "replacement", "matched_rows", "decided_rows",
         "first_week", "last_week")
+
+
+def chart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chart and number of weeks: the share of new songs still around by then (the Kaplan-Meier estimate).
+
+    A stay runs from a song's first to its last date on the chart. Songs of the chart's first date are left out,
+    for they may be older than the chart's history; those of its last date count as staying for as long as seen.
+    """
+    stays = song_weeks(scan_charts_from(spark, data_dir)).groupBy(*CHART, *SONG).agg(
+        F.min("week").alias("first"), F.max("week").alias("last"))
+    bounds = stays.groupBy(*CHART).agg(F.min("first").alias("opening"), F.max("last").alias("closing"))
+    new = null_safe_join(stays, bounds, CHART, "inner").filter(F.col("first") > F.col("opening"))
+    left = F.col("last") < F.col("closing")
+    ended = new.groupBy(*CHART, (F.floor(F.datediff("last", "first") / 7) + 1).cast("int").alias("week_no")).agg(
+        F.count("*").alias("ended"), F.count_if(left).alias("departed"))
+    weeks = ended.groupBy(*CHART).agg(F.max("week_no").alias("longest")).select(
+        *CHART, F.explode(F.sequence(F.lit(1), F.col("longest"))).alias("week_no"))
+    filled = null_safe_join(weeks, ended, [*CHART, "week_no"], "left").fillna(0, ["ended", "departed"])
+    # A window holds one row for each week of a chart's history.
+    chart = Window.partitionBy(*CHART)
+    at_risk = F.sum("ended").over(chart.orderBy(F.desc("week_no")))
+    risks = filled.withColumn("at_risk", at_risk)
+    survival = F.product(1 - F.col("departed") / F.col("at_risk")).over(chart.orderBy("week_no"))
+    return risks.select(*CHART, "week_no", "at_risk", "departed", survival.alias("survival"))

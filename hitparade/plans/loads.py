@@ -271,6 +271,33 @@ def load_staged_batches(spark: SparkSession, data_dir: str, target: str | None =
     return store.tables(ALL_SOURCES)
 
 
+def withdraw(store: ChartStore, data_dir: str, batch_ids: list[int]) -> None:
+    """Take batches back out of the tables in ``store``, as if they had never been loaded.
+
+    The weeks they held are rebuilt from the stored tables in ``data_dir`` and all other staged batches.
+    """
+    spark = store.spark
+    conformed = written(conform_rows(read_staged(spark, data_dir)), "conformed-rows")
+    withdrawn = F.col("batch_id").isin(batch_ids)
+    apply_staged(store, conformed.withColumn("valid", F.col("valid") & ~withdrawn),
+                 base={source: read_chart(spark, data_dir, source) for source in ALL_SOURCES},
+                 touched_batches=conformed.filter(withdrawn).select("batch_id").distinct())
+
+
+def withdraw_batches(spark: SparkSession, data_dir: str, batch_ids: list[int] | None = None,
+                     target: str | None = None) -> DataFrame:
+    """Load all staged batches and withdraw some of them again; the four tables afterwards, tagged by source.
+
+    By default the first batch of every source is withdrawn.
+    """
+    store = _staged_job(spark, data_dir, "withdraw_batches", ALL_SOURCES, target)
+    if batch_ids is None:
+        firsts = read_staged(spark, data_dir).groupBy("source").agg(F.min("batch_id").alias("first")).collect()
+        batch_ids = [row["first"] for row in firsts]
+    withdraw(store, data_dir, batch_ids)
+    return store.tables(ALL_SOURCES)
+
+
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged batch and already stored week: ranks added, removed, unchanged or changed."""
     batches = conform_rows(read_staged(spark, data_dir)).filter(F.col("valid"))

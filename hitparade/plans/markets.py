@@ -145,3 +145,20 @@ def market_similarity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     w = Window.partitionBy("month", "market").orderBy(F.col("jaccard").desc(), F.col("other_market").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("month", "market", "other_market", F.col("shared").cast("long"), "jaccard", "rank")
+
+
+def market_adoption_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: how many tracks reached it that also reached others, how often it was first, and its mean lag.
+
+    The global chart is no market of its own.
+    """
+    dated = _with_track(_market(spark, data_dir)).withColumn("day", parse_basedt("basedt")).filter(
+        F.col("day").isNotNull() & (F.col("country_code") != GLOBAL_MARKET))
+    arrivals = dated.groupBy("music_id", "country_code").agg(F.min("day").alias("arrival"))
+    # A window holds one row for each market of a track.
+    track = Window.partitionBy("music_id")
+    lagged = arrivals.select("country_code", F.datediff("arrival", F.min("arrival").over(track)).alias("lag"),
+                             F.count("*").over(track).alias("reached")).filter("reached > 1")
+    return lagged.groupBy("country_code").agg(
+        F.count("*").alias("tracks"), F.count_if(F.col("lag") == 0).alias("first_tracks"),
+        (F.sum("lag") / F.count("*") / 7).alias("mean_lag_weeks"))

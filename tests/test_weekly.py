@@ -9,14 +9,15 @@ from collections import Counter
 import pytest
 
 from hitparade.operators.ranking import rank_within
-from hitparade.plans.loads import load_spotify_week
+from hitparade.plans.dashboard import refresh_dashboard_tables
+from hitparade.plans.loads import load_spotify_week, load_staged_batches, withdraw_batches
 from hitparade.plans.markets import home_share_by_market, home_share_of
 from hitparade.plans.analytics import home_artist_set
 from hitparade.plans.revisions import composite_revisions
 from hitparade.plans.weekly import run_weekly_loads
 from hitparade.streaming.shares import streaming_home_share
 from tests.test_extract import billboard_page, bugs_page, genie_page, spotify_page, spotify_row
-from tests.test_loads import CHART, MARKET, PAGES, write
+from tests.test_loads import CHART, MARKET, PAGES, RULES, STAGED, staged, write
 
 NOON = dt.datetime(2025, 6, 10, 12)
 
@@ -112,3 +113,27 @@ def test_global_rank_in_ranges_equals_one_window(spark):
     for nulls_first in (False, True):
         plain, ranged = (rows_of(rank_within(df, [], "s", nulls_first=nulls_first, materialized=m)) for m in (False, True))
         assert plain == ranged
+
+
+def test_withdrawn_batches_leave_no_trace(spark, folder):
+    def batch(number, source, title, minute, week="20250602", market=None):
+        return staged(number, source, market, week, "1", title, "A", minute)
+
+    rows = [batch(1, "billboard", "first", 1), batch(2, "billboard", "second", 2), batch(3, "bugs", "Old", 1), batch(4, "bugs", "Old", 2),
+            batch(5, "spotify", "one", 1, market="KR"), batch(6, "spotify", "new", 1, "20250616", "KR"), batch(7, "genie", "g", 1)]
+    gone = [2, 3, 5, 6, 7, 99]
+    write(folder, "staged_rows", STAGED, [row for row in rows if row[0] not in gone])
+    expected = rows_of(load_staged_batches(spark, folder))
+    write(folder, "staged_rows", STAGED, rows)
+    assert rows_of(load_staged_batches(spark, folder)) != expected
+    assert rows_of(withdraw_batches(spark, folder, gone)) == expected
+
+
+def test_dashboard_tables_report_changes_once(spark, folder, tmp_path):
+    write(folder, "alias_rules", RULES, [])
+    write(folder, "chart_pages", PAGES, [fetch(1, "billboard", "20250602", billboard_page([(1, "Old", "X"), (2, "New", "Y")]))])
+    target = str(tmp_path / "target")
+    first = {r.table_name: tuple(r)[1:] for r in refresh_dashboard_tables(spark, folder, target=target).collect()}
+    assert len(first) == 7 and first["integrated_chart"] == (8, 8, 1, 1) and first["all_chart_byperiod"] == (3, 4, 2, 1)
+    again = {r.table_name: tuple(r)[1:] for r in refresh_dashboard_tables(spark, folder, target=target).collect()}
+    assert again == {name: (after, after, 0, 0) for name, (_, after, _, _) in first.items()}
