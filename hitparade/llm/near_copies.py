@@ -13,10 +13,11 @@ and a line repeated many times must not hide one.
 Slots are cut into bands. Documents agreeing on a whole band share a bucket.
 Members of a bucket are first compared with a few heads of it, which joins
 most copies at a cost that grows with the members. Members still in different
-classes are then compared with each other: signatures block by block, and the
-texts of those that agree often enough. A link counts once the exact Jaccard
-similarity of the shingle sets reaches the threshold. Documents linked through
-others form one class.
+classes are then compared with each other, block by block, by sketches of their
+shingle sets. A sketch keeps one shingle in each of many bins, which is nearly
+the whole set of a short text, so few pairs below the threshold pass. A link
+counts once the exact Jaccard similarity of the shingle sets reaches the
+threshold. Documents linked through others form one class.
 """
 
 from __future__ import annotations
@@ -36,10 +37,10 @@ from hitparade.tasks import ship_by_value
 SIMILARITY = 0.8
 #: 24 bands of 5 slots: a pair at similarity 0.8 shares a band with probability 0.9999, one at 0.3 with 0.06.
 BANDS, ROWS = 24, 5
-#: Further heads, drawn at random, that members of a bucket still holding several classes are compared with.
-MORE_HEADS = 4
-#: Members of a bucket whose signatures are compared with those of as many others at a time.
+#: Members of a bucket whose sketches are compared with those of as many others at a time.
 BLOCK = 64
+#: Bins of a sketch, and how many standard deviations below the threshold a pair's sketches may agree.
+BINS, DEVIATIONS = 512, 5
 #: Pairs whose signatures agree on fewer slots are not compared in full. At similarity 0.8 the agreeing share
 #: has a standard deviation of 0.037, so this is five of them below.
 LEAST_AGREEMENT = 0.62
@@ -120,19 +121,53 @@ def _promising(batches):
         yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
 
 
+def sketch(texts: pa.Array) -> np.ndarray:
+    """A row of ``BINS`` bytes for each text: for each bin a byte of the lowest shingle that falls into it, 0 if none does."""
+    data, offsets = text_bytes(texts)
+    rows = [np.zeros((0, BINS), np.uint8)]
+    for i, j in text_slices(offsets):
+        starts, ends, firsts = find_words(data, offsets[i:j + 1])
+        shingle, text = hash_shingles(hash_words(data, starts, ends), firsts)
+        lowest = np.full((j - i) * BINS, np.iinfo(np.uint64).max)
+        np.minimum.at(lowest, text * BINS + (shingle % np.uint64(BINS)).astype(np.int64), shingle // np.uint64(BINS))
+        filled = lowest != np.iinfo(np.uint64).max
+        rows.append(np.where(filled, lowest % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8).reshape(-1, BINS))
+    return np.concatenate(rows)
+
+
+def _sketches(batches):
+    for batch in batches:
+        rows = [row.tobytes() for row in sketch(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["node", "sketch"])
+
+
+def may_be_similar(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each row of ``x`` and each of ``y``, whether the sketches leave it open that the similarity reaches the threshold.
+
+    The shingles in the filled bins are a sample of both sets, without replacement. The fewer bins are
+    filled, the fewer shingles share one, and the closer the sample is to the sets themselves.
+    """
+    filled = np.arange(1, BINS + 1)
+    shingles = np.append(-BINS * np.log1p(-filled[:-1] / BINS), np.inf)  # that fill so many bins on average
+    deviation = np.sqrt(SIMILARITY * (1 - SIMILARITY) / filled * np.maximum(1 - filled / shingles, 1 / filled))
+    least = np.append(0, (SIMILARITY - DEVIATIONS * deviation) * filled)
+    held = y != 0
+    return np.stack([np.count_nonzero((y == row) & held, axis=1) >= least[np.count_nonzero(held | (row != 0), axis=1)]
+                     for row in x])
+
+
 def _promising_apart(batches):
     """Pairs of different classes, one of each of two blocks, that are worth an exact comparison."""
     for batch in batches:
         found = [np.zeros((0, 2), np.int64)]
         for row in range(batch.num_rows):
-            (x, x_class, x_slots), (y, y_class, y_slots) = (
+            (x, x_class, x_bins), (y, y_class, y_bins) = (
                 (held.field("node").to_numpy(), held.field("class").to_numpy(),
-                 np.frombuffer(b"".join(held.field("slots").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS))
+                 np.frombuffer(b"".join(held.field("sketch").to_pylist()), np.uint8).reshape(-1, BINS))
                 for held in (batch.column(k)[row].values for k in (0, 1)))
             apart = x_class[:, None] != y_class
             if apart.any():
-                alike = np.count_nonzero(x_slots[:, None] == y_slots, axis=2) >= LEAST_AGREEMENT * BANDS * ROWS
-                i, j = np.nonzero(apart & alike)
+                i, j = np.nonzero(apart & may_be_similar(x_bins, y_bins))
                 found.append(np.stack([np.minimum(x[i], y[j]), np.maximum(x[i], y[j])], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
@@ -212,7 +247,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = written(slots.join(shared, "key"), "buckets")
 
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    pairs = _head_pairs(members.join(central, "node").withColumn("class", F.col("node")), [F.col("weight")])
+    pairs = _head_pairs(members.join(central, "node"))
     wanted = members.select("node").distinct().join(distinct.select("node", "digest", "text_id"), "node").join(
         bands.select("digest", "slots").dropDuplicates(["digest"]), "digest")
     texts = written(rows.withColumn("digest", _digest(F.col("text"))).join(
@@ -221,13 +256,8 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = _links(pairs, texts)
     classes = _classes(links)
     # A member may resemble others of its bucket but not the head.
-    members = members.select("key", "node")
-    more = _links(_head_pairs(_still_apart(members, classes), [
-        F.xxhash64("key", "node", F.lit(turn)) for turn in range(MORE_HEADS)]), texts)
-    if not more.isEmpty():
-        links = links.unionByName(more)
-        classes = _classes(links)
-    rest = _similar(_pairs_apart(_still_apart(members, classes), texts), texts)
+    apart = _still_apart(members.select("key", "node"), classes)
+    rest = _similar(_pairs_apart(apart, texts), texts)
     if not rest.isEmpty():
         classes = _classes(links.unionByName(rest))
 
@@ -253,25 +283,25 @@ def _still_apart(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _pairs_apart(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs ``(src, dst)`` of a bucket's members in different classes whose signatures agree often enough.
+    """All pairs ``(src, dst)`` of a bucket's members in different classes whose sketches agree often enough.
 
     Members go in blocks, so only promising pairs become rows.
     """
+    members = written(members, "members-apart")
+    sketches = texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(
+        _sketches, "node long, sketch binary")
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
-    blocks = written(members.join(texts.select("node", "slots"), "node").groupBy("key", block).agg(
-        F.collect_list(F.struct("node", "class", "slots")).alias("held")), "bucket-blocks")
+    blocks = written(members.join(sketches, "node").groupBy("key", block).agg(
+        F.collect_list(F.struct("node", "class", "sketch")).alias("held")), "bucket-blocks")
     others = blocks.select("key", F.col("block").alias("other"), F.col("held").alias("others"))
     return written(blocks.join(others, "key").filter("block <= other").select("held", "others").mapInArrow(
         _promising_apart, "src long, dst long").distinct(), "pairs-apart")
 
 
-def _head_pairs(members: DataFrame, ranks: list[F.Column]) -> DataFrame:
-    """Each member of a bucket with the bucket's heads, the members highest by each rank, unless of its own class."""
-    heads = members.groupBy("key").agg(F.array(*[
-        F.max(F.struct(rank.alias("rank"), F.col("node").alias("node"), F.col("class").alias("class")))
-        for rank in ranks]).alias("heads"))
-    return members.join(heads, "key").select("node", "class", F.explode("heads").alias("head")).filter(
-        F.col("class") != F.col("head.class")).select(
+def _head_pairs(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's head, the member with the greatest ``weight``."""
+    heads = members.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("head"))
+    return members.join(heads, "key").filter(F.col("node") != F.col("head.node")).select(
         F.col("node").alias("src"), F.col("head.node").alias("dst")).distinct()
 
 
