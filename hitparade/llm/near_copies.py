@@ -14,9 +14,9 @@ Slots are cut into bands. Documents agreeing on a whole band share a bucket.
 Members of a bucket are first compared with a few heads of it, which joins
 most copies at a cost that grows with the members. Members still in different
 classes are then compared with each other, block by block, by sketches of their
-shingle sets. A sketch keeps one shingle in each of many bins, which is nearly
-the whole set of a short text, so few pairs below the threshold pass. A link
-counts once the exact Jaccard similarity of the shingle sets reaches the
+shingle sets. A sketch holds the whole set of a text of ordinary length and an
+even sample of a longer one's, so hardly a pair below the threshold passes. A
+link counts once the exact Jaccard similarity of the shingle sets reaches the
 threshold. Documents linked through others form one class.
 """
 
@@ -39,8 +39,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Members of a bucket whose sketches are compared with those of as many others at a time.
 BLOCK = 64
-#: Bins of a sketch, and how many standard deviations below the threshold a pair's sketches may agree.
-BINS, DEVIATIONS = 512, 5
+#: Shingles have codes below ``CODES``. A sketch holds at most ``HELD`` of them; where it is a sample, a pair's
+#: sketches may agree by so many standard deviations less than the threshold.
+CODES, HELD, DEVIATIONS = 2**32, 512, 5
 #: Pairs whose signatures agree on fewer slots are not compared in full. At similarity 0.8 the agreeing share
 #: has a standard deviation of 0.037, so this is five of them below.
 LEAST_AGREEMENT = 0.62
@@ -121,39 +122,57 @@ def _promising(batches):
         yield batch.select([0, 1]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
 
 
-def sketch(texts: pa.Array) -> np.ndarray:
-    """A row of ``BINS`` bytes for each text: for each bin a byte of the lowest shingle that falls into it, 0 if none does."""
+def sketch(texts: pa.Array) -> list[tuple[int, np.ndarray]]:
+    """For each text a limit and the ordered codes of its shingles below that limit.
+
+    The limit is halved until no more than ``HELD`` codes are left, so most texts keep them all.
+    """
     data, offsets = text_bytes(texts)
-    rows = [np.zeros((0, BINS), np.uint8)]
+    rows = []
     for i, j in text_slices(offsets):
         starts, ends, firsts = find_words(data, offsets[i:j + 1])
         shingle, text = hash_shingles(hash_words(data, starts, ends), firsts)
-        lowest = np.full((j - i) * BINS, np.iinfo(np.uint64).max)
-        np.minimum.at(lowest, text * BINS + (shingle % np.uint64(BINS)).astype(np.int64), shingle // np.uint64(BINS))
-        filled = lowest != np.iinfo(np.uint64).max
-        rows.append(np.where(filled, lowest % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8).reshape(-1, BINS))
-    return np.concatenate(rows)
+        code = (shingle >> np.uint64(32)).astype(np.int64)
+        for codes in np.split(code, np.searchsorted(text, np.arange(1, j - i))):
+            codes, limit = np.unique(codes), CODES
+            while len(codes) > HELD:
+                limit //= 2
+                codes = codes[:np.searchsorted(codes, limit)]
+            rows.append((limit, codes.astype(np.uint32)))
+    return rows
 
 
 def _sketches(batches):
     for batch in batches:
-        rows = [row.tobytes() for row in sketch(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["node", "sketch"])
+        rows = sketch(batch.column(1))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([limit for limit, _ in rows], pa.int64()),
+             pa.array([codes.tobytes() for _, codes in rows], pa.binary())], names=["node", "limit", "codes"])
 
 
-def may_be_similar(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For each row of ``x`` and each of ``y``, whether the sketches leave it open that the similarity reaches the threshold.
+def may_be_similar(x: list[tuple[int, np.ndarray]], y: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """For each sketch of ``x`` and each of ``y``, whether the similarity of their texts can reach the threshold.
 
-    The shingles in the filled bins are a sample of both sets, without replacement. The fewer bins are
-    filled, the fewer shingles share one, and the closer the sample is to the sets themselves.
+    Below the lower of two limits both sketches hold all codes of their texts. That is an even sample of
+    both shingle sets, and the sets themselves if neither limit was ever halved.
     """
-    filled = np.arange(1, BINS + 1)
-    shingles = np.append(-BINS * np.log1p(-filled[:-1] / BINS), np.inf)  # that fill so many bins on average
-    deviation = np.sqrt(SIMILARITY * (1 - SIMILARITY) / filled * np.maximum(1 - filled / shingles, 1 / filled))
-    least = np.append(0, (SIMILARITY - DEVIATIONS * deviation) * filled)
-    held = y != 0
-    return np.stack([np.count_nonzero((y == row) & held, axis=1) >= least[np.count_nonzero(held | (row != 0), axis=1)]
-                     for row in x])
+    codes = [held for _, held in x + y]
+    row = np.repeat(np.arange(len(codes)), [len(held) for held in codes])
+    code, column, times = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    limits, n = np.array([limit for limit, _ in x + y]), len(x)
+    common = np.minimum(limits[:n, None], limits[n:])
+    possible = np.zeros(common.shape, dtype=bool)
+    for limit in np.unique(common):
+        sizes = np.bincount(row[code[column] < limit], minlength=len(codes))
+        shared = (code < limit) & (times > 1)
+        cell = shared[column]
+        holds = np.zeros((len(codes), np.count_nonzero(shared)), dtype=np.float32)
+        holds[row[cell], (np.cumsum(shared) - 1)[column[cell]]] = 1
+        both = (holds[:n] @ holds[n:].T).astype(np.int64)
+        either = sizes[:n, None] + sizes[n:] - both
+        deviation = np.sqrt(SIMILARITY * (1 - SIMILARITY) * (1 - limit / CODES) / np.maximum(either, 1))
+        possible |= (common == limit) & (both >= (SIMILARITY - DEVIATIONS * deviation) * either)
+    return possible
 
 
 def _promising_apart(batches):
@@ -161,18 +180,21 @@ def _promising_apart(batches):
     for batch in batches:
         found = [np.zeros((0, 2), np.int64)]
         for row in range(batch.num_rows):
-            (x, x_class, x_bins), (y, y_class, y_bins) = (
-                (held.field("node").to_numpy(), held.field("class").to_numpy(),
-                 np.frombuffer(b"".join(held.field("sketch").to_pylist()), np.uint8).reshape(-1, BINS))
-                for held in (batch.column(k)[row].values for k in (0, 1)))
-            apart = x_class[:, None] != y_class
+            x, y = (batch.column(k)[row].values for k in (0, 1))
+            apart = x.field("class").to_numpy()[:, None] != y.field("class").to_numpy()
             if apart.any():
-                i, j = np.nonzero(apart & may_be_similar(x_bins, y_bins))
-                found.append(np.stack([np.minimum(x[i], y[j]), np.maximum(x[i], y[j])], axis=1))
+                i, j = np.nonzero(apart & may_be_similar(_held_sketches(x), _held_sketches(y)))
+                a, b = x.field("node").to_numpy()[i], y.field("node").to_numpy()[j]
+                found.append(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
 
 
+def _held_sketches(held: pa.StructArray) -> list[tuple[int, np.ndarray]]:
+    return [(limit, np.frombuffer(codes, np.uint32))
+            for limit, codes in zip(held.field("limit").to_pylist(), held.field("codes").to_pylist())]
+
+
 def _shingle_sets(nodes: np.ndarray, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Shingle sets of the texts, one for each run of rows with the same node, and the set of each row."""
     new = np.append(True, nodes[1:] != nodes[:-1])
@@ -289,10 +311,10 @@ def _pairs_apart(members: DataFrame, texts: DataFrame) -> DataFrame:
     """
     members = written(members, "members-apart")
     sketches = texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(
-        _sketches, "node long, sketch binary")
+        _sketches, "node long, limit long, codes binary")
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
     blocks = written(members.join(sketches, "node").groupBy("key", block).agg(
-        F.collect_list(F.struct("node", "class", "sketch")).alias("held")), "bucket-blocks")
+        F.collect_list(F.struct("node", "class", "limit", "codes")).alias("held")), "bucket-blocks")
     others = blocks.select("key", F.col("block").alias("other"), F.col("held").alias("others"))
     return written(blocks.join(others, "key").filter("block <= other").select("held", "others").mapInArrow(
         _promising_apart, "src long, dst long").distinct(), "pairs-apart")

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from hitparade.llm.near_copies import may_be_similar, near_copy_classes, sketch
+from hitparade.llm.near_copies import HELD, may_be_similar, near_copy_classes, sketch
 
 
 def edited(words, share, rng):
@@ -15,8 +15,11 @@ def edited(words, share, rng):
     return [f"w{rng.randrange(10**9)}" if rng.random() < share else word for word in words]
 
 
-def similarity(a, b):
-    x, y = ({tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (a, b))
+def shingle_set(words):
+    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+
+def similarity(x, y):
     return len(x & y) / len(x | y)
 
 
@@ -31,11 +34,14 @@ def test_no_similar_pair_is_passed_over():
     rng = random.Random(1)
     for length in (60, 300, 3000):
         texts = family(100, length, rng)
-        bins = sketch(pa.array([" ".join(t) for t in texts]))
-        promising = may_be_similar(bins, bins)
+        sketches = sketch(pa.array([" ".join(t) for t in texts]))
+        promising = may_be_similar(sketches, sketches)
         pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
-        near = [similarity(texts[i], texts[j]) for i, j in pairs]
+        sets = [shingle_set(t) for t in texts]
+        near = [similarity(sets[i], sets[j]) for i, j in pairs]
         assert all(promising[i, j] for (i, j), s in zip(pairs, near) if s >= 0.8)
+        if length < HELD:
+            assert not any(promising[i, j] for (i, j), s in zip(pairs, near) if s < 0.8)
         unlike = [promising[i, j] for (i, j), s in zip(pairs, near) if s < 0.7]
         assert np.mean(unlike) < 0.25
 
@@ -50,9 +56,10 @@ def test_classes_equal_comparing_all_pairs(spark):
             i = parent[i]
         return i
 
+    sets = [shingle_set(t) for t in texts]
     for i in range(len(texts)):
         for j in range(i):
-            if similarity(texts[i], texts[j]) >= 0.8:
+            if similarity(sets[i], sets[j]) >= 0.8:
                 low, high = sorted((find(i), find(j)))
                 parent[high] = low
     expected = {i: find(i) for i in range(len(texts))}
