@@ -14,72 +14,74 @@ scoring are ordinary distributed aggregations:
 Features use only rows dated on or before the example's week. Cells unseen in
 training fall back to coarser cells and finally to the global rate or to the
 current rank.
+
+The weeks before and after an example are found by windows over its own song or
+track, so the chart rows are moved between tasks once. What is learned from
+them is a small table of counts per cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import parse_basedt
 from hitparade.operators.merge import null_safe_join
 from hitparade.schemas import MARKET_SOURCE
+from hitparade.session import written
 from hitparade.sources.tables import read_chart, scan_charts_from
 
 SPLIT_KEY = "20250101"   # examples before this week train, the rest are scored
 OFF_CHART = 201          # position of a track that dropped off a 200-deep chart
 PRIOR_WEIGHT = 5.0       # pseudo-count pulling small cells toward their parent rate
+TOP = 10                 # positions the number-one forecast looks at
 
 CHART = ["source", "country_code"]
 SONG = ["music_name", "artist_name"]
 
 
-def _prev_rank(df: DataFrame, part, rank_col: str, absent: int) -> DataFrame:
-    """Rank of the same song on the same chart exactly 7 days earlier (``absent`` if none)."""
-    prev = df.select(*part, F.date_add("week", 7).alias("week"), F.col(rank_col).alias("prev_rank"))
-    prev = prev.groupBy(*part, "week").agg(F.min("prev_rank").alias("prev_rank"))
-    out = null_safe_join(df, prev, list(part) + ["week"], "left")
-    return out.withColumn("prev_rank", F.coalesce(F.col("prev_rank"), F.lit(absent)))
+def _best_at(days: int, *song: str) -> Column:
+    """The song's smallest ``best`` on the day ``days`` later (earlier if negative); NULL if it isn't charted then."""
+    return F.min("best").over(Window.partitionBy(*song).orderBy(F.unix_date("week")).rangeBetween(days, days))
 
 
-def _smoothed_rates(train: DataFrame, levels, label: str) -> tuple[float, list[DataFrame]]:
-    """Per level of cell keys, ``rate`` = (hits + w * parent) / (n + w), coarse to fine."""
-    overall = train.agg(F.avg(label).alias("rate")).first()["rate"] or 0.0
-    tables = []
-    for keys in levels:
-        t = train.groupBy(*keys).agg(F.sum(label).alias("hits"), F.count(F.lit(1)).alias("n"))
-        tables.append(t)
-    return overall, tables
+def _followed(examples: DataFrame, charted: DataFrame, chart: list[str]) -> DataFrame:
+    """The examples whose chart also has rows 7 days later; ``charted`` has a row for every ``week`` of each ``chart``."""
+    weeks = charted.select(*chart, "week").distinct().groupBy(*chart).agg(F.collect_list("week").alias("weeks"))
+    # One row per chart, whatever the number of its entries.
+    return null_safe_join(examples, F.broadcast(weeks), chart, "inner").filter(
+        F.array_contains("weeks", F.date_add("week", 7))).drop("weeks")
+
+
+def top_ten_examples(entries: DataFrame) -> DataFrame:
+    """Every top-ten entry with a chart a week later, its features, and ``label``: whether it is number one then.
+
+    A song below the top ten counts like one that isn't charted, so of deeper entries only the weeks matter.
+    """
+    rows = entries.withColumn("week", parse_basedt("basedt")).filter("week IS NOT NULL AND music_rank IS NOT NULL")
+    song = CHART + SONG
+    song_weeks = rows.filter(F.col("music_rank") <= TOP).groupBy(*song, "week", "basedt").agg(
+        F.min("music_rank").alias("best"), F.collect_set("music_rank").alias("ranks"))
+    so_far = Window.partitionBy(*song).orderBy(F.unix_date("week")).rowsBetween(Window.unboundedPreceding, 0)
+    examples = song_weeks.withColumns({
+        "ones_cell": F.least(F.count_if(F.col("best") == 1).over(so_far), F.lit(4)),
+        "prev_cell": F.coalesce(_best_at(-7, *song), F.lit(TOP + 1)),
+        "label": F.coalesce((_best_at(7, *song) == 1).cast("int"), F.lit(0))})
+    examples = examples.withColumn("music_rank", F.explode("ranks")).filter("music_rank >= 1").drop("best", "ranks")
+    return _followed(examples, rows, CHART)
 
 
 def number_one_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a top-ten song is number one on the same chart the following week."""
-    rows = scan_charts_from(spark, data_dir).filter(F.col("music_rank").isNotNull()).withColumn(
-        "week", parse_basedt("basedt")).filter(F.col("week").isNotNull())
-    song_week = rows.groupBy(*CHART, *SONG, "week", "basedt").agg(F.min("music_rank").alias("best"))
-    chart_weeks = rows.select(*CHART, "week").distinct()
-    # Weeks at number one up to and including each week.
-    w = Window.partitionBy(*CHART, *SONG).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
-    history = song_week.withColumn("ones", F.sum(F.when(F.col("best") == 1, 1).otherwise(0)).over(w))
-    history = _prev_rank(history, CHART + SONG, "best", 11)
-    examples = rows.filter(F.col("music_rank").between(1, 10)).select(*CHART, "basedt", "week", *SONG,
-                                                                       "music_rank").distinct()
-    nxt = chart_weeks.select(*CHART, F.date_sub("week", 7).alias("week"))
-    examples = null_safe_join(examples, nxt, CHART + ["week"], "left_semi")
-    feats = null_safe_join(examples, history.select(*CHART, *SONG, "week", "ones", "prev_rank"),
-                           CHART + SONG + ["week"], "left")
-    later = song_week.filter(F.col("best") == 1).select(*CHART, *SONG, F.date_sub("week", 7).alias("week"),
-                                                      F.lit(1).alias("label"))
-    feats = null_safe_join(feats, later.distinct(), CHART + SONG + ["week"], "left").fillna(0, subset=["label"])
-    feats = feats.withColumn("prev_cell", F.least(F.col("prev_rank"), F.lit(11))).withColumn(
-        "ones_cell", F.least(F.col("ones"), F.lit(4)))
-    train = feats.filter(F.col("basedt") < SPLIT_KEY)
-    test = feats.filter(F.col("basedt") >= SPLIT_KEY)
+    examples = written(top_ten_examples(scan_charts_from(spark, data_dir)), "top-ten-examples")
     levels = [["music_rank"], ["music_rank", "prev_cell"], ["music_rank", "prev_cell", "ones_cell"]]
-    overall, tables = _smoothed_rates(train, levels, "label")
-    scored = test.withColumn("rate", F.lit(float(overall)))
-    # Cells are bounded (rank 1-10 x previous rank 1-11 x weeks at one 0-4), so the rate tables are tiny.
-    for keys, table in zip(levels, tables):
+    # Cells are bounded (rank 1-10 x previous rank up to 11 x weeks at one 0-4), so the rate tables are tiny.
+    cells = written(examples.filter(F.col("basedt") < SPLIT_KEY).groupBy(*levels[-1]).agg(
+        F.sum("label").alias("hits"), F.count("*").alias("n")), "number-one-rates")
+    overall = cells.agg((F.sum("hits") / F.sum("n")).alias("rate")).first()["rate"] or 0.0
+    scored = examples.filter(F.col("basedt") >= SPLIT_KEY).withColumn("rate", F.lit(float(overall)))
+    for keys in levels:
+        table = cells.groupBy(*keys).agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
         scored = scored.join(F.broadcast(table), keys, "left")
         smoothed = (F.col("hits") + PRIOR_WEIGHT * F.col("rate")) / (F.col("n") + PRIOR_WEIGHT)
         scored = scored.withColumn("rate", F.coalesce(smoothed, F.col("rate"))).drop("hits", "n")
@@ -87,6 +89,14 @@ def number_one_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.least(F.greatest(F.col("rate"), F.lit(0.0)), F.lit(1.0)).cast("double").alias("prob"))
 
 
+def _prev_rank(df: DataFrame, part, rank_col: str, absent: int) -> DataFrame:
+    """Rank of the same song on the same chart exactly 7 days earlier (``absent`` if none)."""
+    prev = df.select(*part, F.date_add("week", 7).alias("week"), F.col(rank_col).alias("prev_rank"))
+    prev = prev.groupBy(*part, "week").agg(F.min("prev_rank").alias("prev_rank"))
+    out = null_safe_join(df, prev, list(part) + ["week"], "left")
+    return out.withColumn("prev_rank", F.coalesce(F.col("prev_rank"), F.lit(absent)))
+
+
 def next_week_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each market entry's position one week later (201 when it drops off)."""
     market = read_chart(spark, data_dir, MARKET_SOURCE).filter(

@@ -42,6 +42,12 @@ def test_next_week_rank_forecast_beats_current_rank(spark, sf001):
     assert (merged["predicted_rank"] - target).abs().mean() < (merged["music_rank"] - target).abs().mean()
 
 
+def test_forecasts_read_the_charts_once_for_all_features(spark, sf0001):
+    for job in (forecast.number_one_forecast,):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert 0 < plan.count("FileScan parquet") <= 5, job.__name__
+
+
 def test_market_reach_forecast_beats_the_current_number(spark, sf001):
     out = reach.market_reach_forecast(spark, sf001).toPandas()
     counts = read_chart(spark, sf001, "spotify").filter("music_id <> ''").groupBy("music_id", "basedt").agg(
