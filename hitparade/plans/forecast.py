@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitparade.functions.dates import parse_basedt
+from hitparade.functions.dates import format_key, parse_basedt
 from hitparade.operators.merge import null_safe_join
 from hitparade.schemas import MARKET_SOURCE
 from hitparade.session import written
@@ -35,6 +35,7 @@ SPLIT_KEY = "20250101"   # examples before this week train, the rest are scored
 OFF_CHART = 201          # position of a track that dropped off a 200-deep chart
 PRIOR_WEIGHT = 5.0       # pseudo-count pulling small cells toward their parent rate
 TOP = 10                 # positions the number-one forecast looks at
+LEAST_EXAMPLES = 20      # cells with fewer examples leave the forecast to coarser ones
 
 CHART = ["source", "country_code"]
 SONG = ["music_name", "artist_name"]
@@ -89,44 +90,50 @@ def number_one_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.least(F.greatest(F.col("rate"), F.lit(0.0)), F.lit(1.0)).cast("double").alias("prob"))
 
 
-def _prev_rank(df: DataFrame, part, rank_col: str, absent: int) -> DataFrame:
-    """Rank of the same song on the same chart exactly 7 days earlier (``absent`` if none)."""
-    prev = df.select(*part, F.date_add("week", 7).alias("week"), F.col(rank_col).alias("prev_rank"))
-    prev = prev.groupBy(*part, "week").agg(F.min("prev_rank").alias("prev_rank"))
-    out = null_safe_join(df, prev, list(part) + ["week"], "left")
-    return out.withColumn("prev_rank", F.coalesce(F.col("prev_rank"), F.lit(absent)))
+def market_examples(market: DataFrame) -> DataFrame:
+    """Every distinct market entry with a chart a week later, its features, and ``target``: its position then."""
+    rows = market.filter("music_id <> ''").withColumn("week", parse_basedt("basedt")).filter("week IS NOT NULL")
+    # Dealt by track, so that repeats, a track's weeks in one market and its markets in one week meet in the same task.
+    entries = rows.select("music_id", "country_code", "week", "music_rank").repartition("music_id").distinct()
+    track = ["music_id", "country_code"]
+    found = entries.withColumn("best", F.min("music_rank").over(Window.partitionBy(*track, "week"))).withColumns({
+        "prev_rank": F.coalesce(_best_at(-7, *track), F.lit(OFF_CHART)),
+        "target": F.coalesce(_best_at(7, *track), F.lit(OFF_CHART))})
+    # Of a track's entries in one market and week, one holds the best position.
+    markets = F.count_if(F.col("music_rank") == F.col("best")).over(Window.partitionBy("music_id", "week"))
+    found = found.select(
+        "*", F.col("music_rank").alias("rank_cell"),
+        F.when(F.col("prev_rank") >= OFF_CHART, -1).otherwise(
+            F.floor((F.col("prev_rank") - F.col("music_rank")) / 10)).alias("prev_cell"),
+        F.least(markets, F.lit(20)).alias("reach_cell"))
+    return _followed(found, rows, ["country_code"])
+
+
+def cell_medians(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The median target ``m`` of each cell with enough examples; ``counts`` has ``n`` examples per cell and target."""
+    cell = Window.partitionBy(*keys)
+    upto = F.sum("n").over(cell.orderBy("target"))
+    # A window holds one cell's targets, at most one for each chart position.
+    sums = counts.groupBy(*keys, "target").agg(F.sum("n").alias("n")).select(
+        *keys, "target", upto.alias("upto"), F.sum("n").over(cell).alias("all"))
+    return sums.filter((F.col("all") >= LEAST_EXAMPLES) & (2 * F.col("upto") >= F.col("all"))).groupBy(*keys).agg(
+        F.min("target").alias("m"))
 
 
 def next_week_rank_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each market entry's position one week later (201 when it drops off)."""
-    market = read_chart(spark, data_dir, MARKET_SOURCE).filter(
-        F.col("music_id").isNotNull() & (F.col("music_id") != "")).withColumn("week", parse_basedt("basedt")).filter(
-        F.col("week").isNotNull())
-    track_week = market.groupBy("country_code", "music_id", "week").agg(F.min("music_rank").alias("best"))
-    reach = market.groupBy("music_id", "week").agg(F.count_distinct("country_code").alias("markets"))
-    market_weeks = market.select("country_code", "week").distinct()
-    examples = market.select("basedt", "country_code", "music_id", "music_rank", "week").distinct()
-    examples = null_safe_join(examples, market_weeks.select("country_code", F.date_sub("week", 7).alias("week")),
-                              ["country_code", "week"], "left_semi")
-    hist = _prev_rank(track_week, ["country_code", "music_id"], "best", OFF_CHART)
-    feats = examples.join(hist.select("country_code", "music_id", "week", "prev_rank"),
-                          ["country_code", "music_id", "week"], "left").join(reach, ["music_id", "week"], "left")
-    target = track_week.select("country_code", "music_id", F.date_sub("week", 7).alias("week"),
-                               F.col("best").alias("target"))
-    feats = feats.join(target, ["country_code", "music_id", "week"], "left").fillna(OFF_CHART, subset=["target"])
-    feats = (feats.withColumn("rank_cell", F.col("music_rank"))
-             .withColumn("prev_cell", F.when(F.col("prev_rank") >= OFF_CHART, F.lit(-1))
-                         .otherwise(F.floor((F.col("prev_rank") - F.col("music_rank")) / 10)))
-             .withColumn("reach_cell", F.least(F.col("markets"), F.lit(20))))
-    train = feats.filter(F.col("basedt") < SPLIT_KEY)
-    test = feats.filter(F.col("basedt") >= SPLIT_KEY)
+    market = read_chart(spark, data_dir, MARKET_SOURCE)
+    split, week = parse_basedt(F.lit(SPLIT_KEY)), F.expr("interval 7 days")
+    # Both sides of the split read one week more than they use, for the neighbours of their outermost weeks.
+    train = market_examples(market.filter(F.col("basedt") < format_key(split + week))).filter(F.col("week") < split)
+    test = market_examples(market.filter(F.col("basedt") >= format_key(split - week))).filter(F.col("week") >= split)
     levels = [["rank_cell"], ["rank_cell", "prev_cell"], ["rank_cell", "prev_cell", "reach_cell"]]
+    counts = written(train.groupBy(*levels[-1], "target").agg(F.count("*").alias("n")), "rank-targets")
     scored = test.withColumn("pred", F.col("music_rank").cast("double"))
     for keys in levels:
-        medians = train.groupBy(*keys).agg(F.percentile_approx("target", 0.5, 10_000).alias("m"),
-                                           F.count(F.lit(1)).alias("n"))
-        medians = medians.filter(F.col("n") >= 20).drop("n")
-        scored = scored.join(medians, keys, "left").withColumn(
+        # Cells are bounded by the chart depth and the caps above, not by the number of entries.
+        scored = scored.join(F.broadcast(cell_medians(counts, keys)), keys, "left").withColumn(
             "pred", F.coalesce(F.col("m").cast("double"), F.col("pred"))).drop("m")
     pred = F.least(F.greatest(F.col("pred"), F.lit(1.0)), F.lit(float(OFF_CHART)))
-    return scored.select("basedt", "country_code", "music_id", "music_rank", pred.alias("predicted_rank"))
+    return scored.select(format_key("week").alias("basedt"), "country_code", "music_id", "music_rank",
+                         pred.alias("predicted_rank"))

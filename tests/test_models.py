@@ -43,11 +43,19 @@ def test_next_week_rank_forecast_beats_current_rank(spark, sf001):
 
 
 def test_forecasts_read_the_charts_once_for_all_features(spark, sf0001):
-    for job in (forecast.number_one_forecast,):
+    for job in (forecast.number_one_forecast, forecast.next_week_rank_forecast):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert 0 < plan.count("FileScan parquet") <= 5, job.__name__
 
 
+def test_market_examples_know_the_weeks_around_them(spark):
+    rows = [("20240603", "X", "t", 40), ("20240610", "X", "t", 20), ("20240610", "X", "t", 30), ("20240610", "Y", "t", 9),
+            ("20240617", "X", "u", 1), ("20240610", "X", "t", 20), ("20240610", "X", None, 5)]
+    market = spark.createDataFrame(rows, "basedt string, country_code string, music_id string, music_rank int")
+    found = forecast.market_examples(market).select("music_rank", "prev_rank", "target", "reach_cell").collect()
+    assert sorted(map(tuple, found)) == [(20, 40, 201, 2), (30, 40, 201, 2), (40, 201, 20, 1)]
+
+
 def test_market_reach_forecast_beats_the_current_number(spark, sf001):
     out = reach.market_reach_forecast(spark, sf001).toPandas()
     counts = read_chart(spark, sf001, "spotify").filter("music_id <> ''").groupBy("music_id", "basedt").agg(
