@@ -8,6 +8,8 @@ never from collected per-artist lists.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ from hitparade.operators.credits import artist_key, split_artist_credits
 from hitparade.operators.ranking import rank_within, top_k_with_ties
 from hitparade.plans.analytics import REPORT_DATE, home_artist_set, matching_credits
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
+from hitparade.session import written
 from hitparade.sources.tables import read_chart
+from hitparade.tasks import ship_by_value
+
+ship_by_value(__name__)
 
 GLOBAL_MARKET = "GLOBAL"
+MARKETS_PER_BLOCK = 1024  # about so many markets are compared with as many others in one task
+TRACKS_AT_ONCE = 4096
 
 
 def _market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,30 +129,73 @@ def hot_artist_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.negative(F.col("_top.neg")) / F.col("rows")).cast("double").alias("top_share"))
 
 
+def closest_markets(key: tuple, cell: pa.Table, k: int) -> pa.Table:
+    """For each market of a cell, the ``k`` markets on its other side with the greatest overlap.
+
+    The shared tracks of all pairs are counted by products of 0/1 matrices (markets x tracks), some tracks at a time.
+    """
+    month, left, right = (part.as_py() for part in key[:3])
+    cell = cell.sort_by("market")
+    names, block = np.array(cell["market"].to_pylist(), dtype=object), cell["block"].to_numpy()
+    lists = cell["tracks"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    tracks, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    market = np.repeat(np.arange(len(names)), sizes)
+    order = np.argsort(column, kind="stable")
+    market, column = market[order], column[order]
+    a, b = np.flatnonzero(block == left), np.flatnonzero(block == right)
+    shared = np.zeros((len(a), len(b)), dtype=np.float64)
+    for start in range(0, len(tracks), TRACKS_AT_ONCE):
+        lo, hi = np.searchsorted(column, [start, start + TRACKS_AT_ONCE])
+        charted = np.zeros((len(names), TRACKS_AT_ONCE), dtype=np.float32)
+        charted[market[lo:hi], column[lo:hi] - start] = 1
+        shared += charted[a] @ charted[b].T
+    found = []
+    for mine, others, common in [(a, b, shared)] + ([(b, a, shared.T)] if left != right else []):
+        jaccard = common / (sizes[mine][:, None] + sizes[others][None, :] - common)
+        jaccard[(common == 0) | (mine[:, None] == others[None, :])] = -1
+        # Markets are in order of their names, so a stable sort breaks ties by name.
+        best = np.argsort(-jaccard, axis=1, kind="stable")[:, :k]
+        row = np.repeat(np.arange(len(mine)), best.shape[1])
+        best = best.ravel()
+        keep = jaccard[row, best] >= 0
+        row, best = row[keep], best[keep]
+        found.append(pa.table({
+            "month": pa.array([month] * len(row), pa.string()), "market": pa.array(names[mine[row]], pa.string()),
+            "other_market": pa.array(names[others[best]], pa.string()),
+            "shared": common[row, best].astype(np.int64), "jaccard": jaccard[row, best]}))
+    return pa.concat_tables(found)
+
+
 def market_similarity(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Per market and month, the ``k`` markets whose charted tracks overlap most (Jaccard).
+    """Per market and month, the ``k`` markets whose charted tracks overlap most (Jaccard)."""
+    return similar_markets(_market(spark, data_dir), k)
+
+
+def similar_markets(market: DataFrame, k: int = 10, block_size: int = MARKETS_PER_BLOCK) -> DataFrame:
+    """The ``k`` closest markets of each market and month.
 
-    Shared counts come from co-occurrence: each (month, track) pairs the
-    markets charting it, once per unordered pair, and the pairs are counted.
-    A track's markets are at most the number of markets, so the pairs per
-    track are bounded by the market count, not by the data size.
+    Markets are dealt to blocks, and a cell compares the markets of two blocks in one month. Only each market's best
+    ``k`` leave a cell, so the pairs, whose number grows with the square of the markets, are never stored.
     """
-    rows = _with_track(_market(spark, data_dir)).withColumn("month", format_month(parse_basedt("basedt")))
-    sets = rows.filter(F.col("month").isNotNull()).select("month", "country_code", "music_id").distinct()
-    sizes = sets.groupBy("month", "country_code").agg(F.count(F.lit(1)).alias("size"))
-    a = sets.select("month", "music_id", F.col("country_code").alias("market"))
-    b = sets.select("month", "music_id", F.col("country_code").alias("other_market"))
-    pairs = a.join(b, ["month", "music_id"]).filter(F.col("market") < F.col("other_market"))
-    shared = pairs.groupBy("month", "market", "other_market").agg(F.count(F.lit(1)).alias("shared"))
-    both_ways = shared.unionByName(shared.select("month", F.col("other_market").alias("market"),
-                                                 F.col("market").alias("other_market"), "shared"))
-    sa = sizes.select("month", F.col("country_code").alias("market"), F.col("size").alias("size_a"))
-    sb = sizes.select("month", F.col("country_code").alias("other_market"), F.col("size").alias("size_b"))
-    scored = both_ways.join(sa, ["month", "market"]).join(sb, ["month", "other_market"]).withColumn(
-        "jaccard", (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).cast("double"))
+    rows = _with_track(market).withColumn("month", format_month(parse_basedt("basedt"))).filter(
+        "month IS NOT NULL AND country_code IS NOT NULL")
+    # Tracks are numbered within the stored table: numbers are small to move and can't collide as hashes do.
+    charted = rows.select("month", "music_id", "country_code").repartition("month", "music_id").distinct()
+    tracks = written(charted.groupBy("month", "music_id").agg(F.collect_list("country_code").alias("markets")).select(
+        "month", F.monotonically_increasing_id().alias("track"), "markets"), "tracks-by-month")
+    blocks = 1 + rows.select(F.count_distinct("country_code")).first()[0] // block_size
+    sets = tracks.select("month", "track", F.explode("markets").alias("market")).groupBy("month", "market").agg(
+        F.collect_list("track").alias("tracks")).withColumn("block", F.pmod(F.xxhash64("market"), F.lit(blocks)))
+    cells = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        "month", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+        "block", "market", "tracks")
+    best = cells.groupBy("month", "left", "right").applyInArrow(
+        lambda key, cell: closest_markets(key, cell, k),
+        "month string, market string, other_market string, shared long, jaccard double")
     w = Window.partitionBy("month", "market").orderBy(F.col("jaccard").desc(), F.col("other_market").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("month", "market", "other_market", F.col("shared").cast("long"), "jaccard", "rank")
+    return best.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+        "month", "market", "other_market", "shared", "jaccard", "rank")
 
 
 def market_adoption_lag(spark: SparkSession, data_dir: str) -> DataFrame:
