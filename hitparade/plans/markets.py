@@ -85,16 +85,22 @@ def monthly_top_artists_by_market(spark: SparkSession, data_dir: str, k: int = 1
 
 def artist_first_abroad(spark: SparkSession, data_dir: str, home: str = HOME_MARKET) -> DataFrame:
     """For each home-chart artist: first home week, first week abroad and markets reached that week."""
-    pieces = artist_pieces(_market(spark, data_dir)).filter(parse_basedt("basedt").isNotNull())
-    home_rows = pieces.filter((F.col("country_code") == home) & (F.col("music_rank") <= 200))
-    first_home = home_rows.groupBy("artist").agg(F.min("basedt").alias("first_home_week"))
-    abroad = pieces.filter(F.col("country_code") != home).join(first_home.select("artist"), "artist", "left_semi")
-    first_abroad = abroad.groupBy("artist").agg(F.min("basedt").alias("first_abroad_week"))
-    first_markets = abroad.join(first_abroad, "artist").filter(F.col("basedt") == F.col("first_abroad_week")).groupBy(
-        "artist").agg(F.count_distinct("country_code").cast("long").alias("markets_first_week"))
-    out = first_home.join(first_abroad, "artist", "left").join(first_markets, "artist", "left")
-    return out.select("artist", "first_home_week", "first_abroad_week",
-                      F.coalesce(F.col("markets_first_week"), F.lit(0)).cast("long").alias("markets_first_week"))
+    return first_weeks_abroad(_market(spark, data_dir), home)
+
+
+def first_weeks_abroad(market: DataFrame, home: str = HOME_MARKET) -> DataFrame:
+    """The rows of :func:`artist_first_abroad`, by counts per artist and week, so no artist's entries meet in one task."""
+    pieces = artist_pieces(market).filter(parse_basedt("basedt").isNotNull())
+    at_home = (F.col("country_code") == home) & (F.col("music_rank") <= 200)
+    places = pieces.groupBy("artist", "basedt", "country_code").agg(F.max(at_home).alias("at_home"))
+    weeks = places.groupBy("artist", "basedt").agg(
+        F.max("at_home").alias("at_home"), F.count_if(F.col("country_code") != home).alias("markets"))
+    first = weeks.groupBy("artist").agg(
+        F.min(F.when(F.col("at_home"), F.col("basedt"))).alias("first_home_week"),
+        F.min(F.when(F.col("markets") > 0, F.struct("basedt", "markets"))).alias("abroad"))
+    return first.filter("first_home_week IS NOT NULL").select(
+        "artist", "first_home_week", F.col("abroad.basedt").alias("first_abroad_week"),
+        F.coalesce("abroad.markets", F.lit(0)).cast("long").alias("markets_first_week"))
 
 
 def home_share_by_market(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, home: str = HOME_MARKET) -> DataFrame:

@@ -1,10 +1,10 @@
-"""The closest markets equal a plain comparison of all pairs, however the markets are dealt to blocks."""
+"""Closest markets against a plain comparison of all pairs, and artists' first weeks abroad against rows worked out by hand."""
 
 from __future__ import annotations
 
 from itertools import permutations
 
-from hitparade.plans.markets import market_similarity, similar_markets
+from hitparade.plans.markets import artist_first_abroad, first_weeks_abroad, market_similarity, similar_markets
 
 
 def test_similar_markets_equal_all_pairs(spark):
@@ -23,3 +23,13 @@ def test_similar_markets_equal_all_pairs(spark):
 
 def test_market_pairs_are_not_joined(spark, sf0001):
     assert "Join" not in market_similarity(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_weeks_abroad(spark, sf0001):
+    rows = [("20240603", "KR", 5, "Ann, Bo"), ("20240610", "KR", 1, "ann"), ("20240610", "US", 9, "Ann"), ("20240610", "US", 8, "Ann"),
+            ("20240610", "JP", 7, "ANN"), ("20240617", "FR", 1, "Ann"), ("20240603", "US", 1, "Cy"), ("20240603", "KR", 201, "Cy")]
+    table = spark.createDataFrame([(*row, "t") for row in rows],
+                                  "basedt string, country_code string, music_rank int, artist_name string, music_id string")
+    assert sorted(map(tuple, first_weeks_abroad(table).collect())) == [
+        ("ANN", "20240603", "20240610", 2), ("BO", "20240603", None, 0)]
+    assert "Join" not in artist_first_abroad(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
