@@ -84,6 +84,22 @@ def test_alias_model_held_out_accuracy(spark, sf001):
     assert aliases.alias_match_quality(spark, sf001) >= 0.8
 
 
+def test_alias_model_compares_like_credits_once(spark):
+    # Made-up names: thousands of credits share only a frequent word with the other service.
+    stored = [("spotify", f"The S{n}") for n in range(3000)] + [("billboard", f"The B{n}") for n in range(3000)] + [
+        ("spotify", "The Ox"), ("billboard", "THE OX"), ("billboard", "Ox"), ("spotify", "Lone")]
+    credits = spark.createDataFrame(stored, "source string, credit string")
+    rules = spark.createDataFrame([("artist", "The Canon")], "field string, replacement string")
+    candidates = aliases.candidate_table(rules, credits)
+    groups = aliases.credit_groups(credits, candidates, aliases.outside_candidates(credits, candidates))
+    assert groups.select("group").distinct().count() < 10
+    best = {(r.source, r.credit): r.best_candidate for r in aliases.best_candidates(
+        credits, candidates, [1.0, 1.0, 0.5, 1.0, 0.0]).collect()}
+    assert len(best) == len(stored) - 1 and ("spotify", "Lone") not in best
+    assert best["spotify", "The S7"] == best["billboard", "The B7"] == "The Canon"
+    assert best["spotify", "The Ox"] == "THE OX" and best["billboard", "THE OX"] == "The Ox"
+
+
 def test_alias_model_one_row_per_uncovered_credit(spark, sf001):
     out = aliases.alias_match_model(spark, sf001)
     assert out.count() == out.select("source", "artist_name").distinct().count()
