@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitparade.functions.dates import format_month, parse_basedt
-from hitparade.operators.credits import artist_key, split_artist_credits
+from hitparade.operators.credits import artist_key, credit_pieces, split_artist_credits
 from hitparade.operators.ranking import rank_within, top_k_with_ties
-from hitparade.plans.analytics import REPORT_DATE, home_artist_set, matching_credits
+from hitparade.plans.analytics import REPORT_DATE, home_artist_set
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
 from hitparade.session import written
 from hitparade.sources.tables import read_chart
@@ -110,12 +110,18 @@ def home_share_by_market(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
 
 
 def home_share_of(market: DataFrame, home_set: DataFrame, home: str = HOME_MARKET) -> DataFrame:
-    """Per foreign market and month, the positions of ``market`` crediting an artist of ``home_set``."""
+    """Per foreign market and month, the positions of ``market`` crediting an artist of ``home_set``.
+
+    The home set is bounded by the depth of the home chart and is sent to the rows.
+    """
     foreign = market.filter(F.col("country_code") != home).withColumn(
         "month", format_month(parse_basedt("basedt"))).filter(F.col("month").isNotNull())
-    matched = matching_credits(foreign, home_set).withColumn("home", F.lit(1))
-    flagged = foreign.join(matched, "artist_name", "left").groupBy("country_code", "month", "basedt", "music_rank").agg(
-        F.max("home").alias("home"))
+    pieces = foreign.withColumn("artist_key", F.explode_outer(F.transform(credit_pieces("artist_name"), artist_key)))
+    home_artists = F.broadcast(home_set.withColumn("home", F.lit(1)))
+    places = ["country_code", "month", "basedt", "music_rank"]
+    # Hardly any places are equal, so they are dealt before they are grouped; a market's week is a small group.
+    flagged = pieces.join(home_artists, "artist_key", "left").select(*places, "home").repartition(
+        "country_code", "basedt").groupBy(*places).agg(F.max("home").alias("home"))
     per = flagged.groupBy("country_code", "month").agg(
         F.count(F.lit(1)).cast("long").alias("positions"),
         F.count(F.col("home")).cast("long").alias("home_positions"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from itertools import permutations
 
-from hitparade.plans.markets import artist_first_abroad, first_weeks_abroad, market_similarity, similar_markets
+from hitparade.plans.markets import (
+    artist_first_abroad, first_weeks_abroad, home_share_of, market_similarity, similar_markets,
+)
 
 
 def test_similar_markets_equal_all_pairs(spark):
@@ -33,3 +35,23 @@ def test_first_weeks_abroad(spark, sf0001):
     assert sorted(map(tuple, first_weeks_abroad(table).collect())) == [
         ("ANN", "20240603", "20240610", 2), ("BO", "20240603", None, 0)]
     assert "Join" not in artist_first_abroad(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+ROWS = [("20240603", "KR", 5, "Ann, Bo"), ("20240603", "US", 1, "ann, BO"), ("20240603", "US", 1, "ann, BO"), ("20240603", "US", 2, "Cy"),
+        ("20240610", "US", 3, None), ("20240610", "GLOBAL", 4, "Ann"), ("20240610", "US", 4, "Cy, Ann")]
+
+
+def _charts(spark):
+    return spark.createDataFrame([(*row, "t", "Song") for row in ROWS], "basedt string, country_code string, music_rank int, "
+                                 "artist_name string, music_id string, music_name string")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_home_shares_are_not_dealt_by_artist(spark):
+    home = spark.createDataFrame([("ANN",), ("BO",)], "artist_key string")
+    shares = home_share_of(_charts(spark), home)
+    assert sorted(map(tuple, shares.collect())) == [("GLOBAL", "2024-06", 1, 1, 1.0), ("US", "2024-06", 4, 2, 0.5)]
+    assert "SortMergeJoin" not in _plan(shares) and "hashpartitioning(artist_name" not in _plan(shares)
