@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitparade.functions.dates import format_month, parse_basedt
-from hitparade.plans.analytics import REPORT_DATE, home_artist_set, matching_credits
+from hitparade.plans.analytics import REPORT_DATE, credits_home_artist, home_artist_set
 from hitparade.plans.markets import home_share_of
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
 from hitparade.session import new_work_dir, written
@@ -60,8 +60,7 @@ class HomeShares:
         months = weeks.select(format_month(parse_basedt("basedt")).alias("month"))
         if not moved.isEmpty():
             abroad = dated.filter(F.col("country_code") != self.home)
-            credited = abroad.join(matching_credits(abroad, moved), "artist_name", "left_semi")
-            months = months.unionByName(credited.select("month"))
+            months = months.unionByName(credits_home_artist(abroad, moved).select("month"))
         months = written(months.filter("month IS NOT NULL").distinct(), "touched-months")
         rows = dated.join(months, "month", "left_semi").drop("month")
         self.table.replace(home_share_of(rows, now, self.home), months)

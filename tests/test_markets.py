@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import permutations
 
+from hitparade.plans.analytics import home_artists_abroad_of
 from hitparade.plans.markets import (
     artist_first_abroad, first_weeks_abroad, home_share_of, market_similarity, similar_markets,
 )
@@ -50,6 +51,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_abroad_are_not_dealt_by_artist(spark):
+    found = home_artists_abroad_of(_charts(spark), "2024-06-30")
+    assert sorted((r.basedt, r.country_code, r.music_rank, r.original_artist_name) for r in found.collect()) == [
+        ("20240603", "US", 1, "ann, BO"), ("20240610", "GLOBAL", 4, "Ann"), ("20240610", "US", 4, "Cy, Ann")]
+    assert "SortMergeJoin" not in _plan(found) and "hashpartitioning(artist_name" not in _plan(found)
+
+
 def test_home_shares_are_not_dealt_by_artist(spark):
     home = spark.createDataFrame([("ANN",), ("BO",)], "artist_key string")
     shares = home_share_of(_charts(spark), home)
