@@ -52,12 +52,18 @@ def cross_market_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist and month: markets reached (the global chart excluded) and chart positions held."""
-    pieces = artist_pieces(_market(spark, data_dir)).withColumn("month", format_month(parse_basedt("basedt")))
-    pieces = pieces.filter(F.col("month").isNotNull())
-    return pieces.groupBy("artist", "month").agg(
-        F.count_distinct(F.when(F.col("country_code") != GLOBAL_MARKET, F.col("country_code"))).cast("long")
-        .alias("markets"),
-        F.count_distinct("basedt", "country_code", "music_rank").cast("long").alias("entries"))
+    return artist_reach_of(_market(spark, data_dir))
+
+
+def artist_reach_of(market: DataFrame) -> DataFrame:
+    """The rows of :func:`artist_market_reach`: positions are made distinct by artist and market week, then counted."""
+    places = artist_pieces(market).select("artist", "basedt", "country_code", "music_rank").repartition(
+        "artist", "basedt", "country_code").distinct().withColumn("month", format_month(parse_basedt("basedt")))
+    held = F.col("country_code").isNotNull() & F.col("music_rank").isNotNull()
+    per_market = places.filter(F.col("month").isNotNull()).groupBy("artist", "month", "country_code").agg(
+        F.count_if(held).alias("entries"))
+    return per_market.groupBy("artist", "month").agg(
+        F.count_if(F.col("country_code") != GLOBAL_MARKET).alias("markets"), F.sum("entries").alias("entries"))
 
 
 def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import permutations
 
 from hitparade.plans.analytics import home_artists_abroad_of
 from hitparade.plans.markets import (
-    artist_first_abroad, first_weeks_abroad, home_share_of, market_similarity, similar_markets,
+    artist_first_abroad, artist_reach_of, first_weeks_abroad, home_share_of, market_similarity, similar_markets,
 )
 
 
@@ -63,3 +63,9 @@ def test_home_shares_are_not_dealt_by_artist(spark):
     shares = home_share_of(_charts(spark), home)
     assert sorted(map(tuple, shares.collect())) == [("GLOBAL", "2024-06", 1, 1, 1.0), ("US", "2024-06", 4, 2, 0.5)]
     assert "SortMergeJoin" not in _plan(shares) and "hashpartitioning(artist_name" not in _plan(shares)
+
+
+def test_artist_reach_counts_without_copying_rows(spark):
+    reach = artist_reach_of(_charts(spark))
+    assert sorted(map(tuple, reach.collect())) == [("ANN", "2024-06", 2, 4), ("BO", "2024-06", 2, 2), ("CY", "2024-06", 1, 2)]
+    assert "Expand" not in _plan(reach)
