@@ -172,6 +172,25 @@ def test_repeated_passages_are_found(spark):
     assert all(r.first_word == 40 and r.end_word == 100 for r in out)
 
 
+def test_common_phrases_hide_no_passage(spark):
+    rng = random.Random(9)
+    # Made-up texts: half of every passage consists of phrases that also stand in many unrelated texts.
+    phrases = [prose(rng, 10) for _ in range(20)]
+
+    def mixed(n):
+        return [w for _ in range(n) for w in rng.choice(phrases) + prose(rng, 10, 10**6)]
+
+    texts = []
+    for i in range(200):
+        passage = mixed(3)
+        for _ in range(2):
+            texts.append(" ".join(mixed(4) + passage + mixed(4)))
+    texts += [" ".join(mixed(10)) for _ in range(600)]
+    found = {r.doc_id for r in passages.repeated_passages(docs_of(spark, texts)).collect()}
+    assert found <= set(range(400))
+    assert len(found) >= 0.99 * 400
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_chunked_encoding_equals_whole_encoding(spark, name):
     from tokenizers import Tokenizer
