@@ -300,10 +300,13 @@ def withdraw_batches(spark: SparkSession, data_dir: str, batch_ids: list[int] |
 
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged batch and already stored week: ranks added, removed, unchanged or changed."""
-    batches = conform_rows(read_staged(spark, data_dir)).filter(F.col("valid"))
+    batches = written(conform_rows(read_staged(spark, data_dir)).filter(F.col("valid")), "valid-rows")
     week = ["source", "country_code", "basedt"]
-    stored = scan_charts_from(spark, data_dir).filter(F.col("music_rank").isNotNull()).select(
-        *week, "music_rank", "music_name", "artist_name").distinct()
+    # Few stored weeks are reloaded: once their list is stored, its size is known, and it is sent to the stored rows.
+    reloaded = written(batches.select(*week).distinct(), "reloaded-weeks")
+    entries = scan_charts_from(spark, data_dir).filter(F.col("music_rank").isNotNull())
+    stored = written(null_safe_join(entries, reloaded, week, "left_semi").select(
+        *week, "music_rank", "music_name", "artist_name"), "stored-weeks")
     stored_weeks = stored.select(*week).distinct()
     batch_weeks = null_safe_join(batches.select("batch_id", *week).distinct(), stored_weeks, week, "left_semi")
     b = batches.select("batch_id", *week, "music_rank", F.struct("music_name", "artist_name").alias("b_song"))

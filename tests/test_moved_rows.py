@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from hitparade.plans import catalog
+from hitparade.plans import catalog, loads
 from hitparade.schemas import ALL_SOURCES, CHART_TABLES, STAGED_SCHEMA, table_schema
 
 # Made-up chart rows: copies, a key held by two songs, and songs that differ only in which text is missing.
@@ -48,3 +48,9 @@ def test_completeness_moves_no_texts(spark, folder):
     assert {tuple(r)[1:] for r in out.collect()} == {
         ("kr", "20240101", 4, 3, 0, 2, 3, 1), ("kr", "20240108", 2, 2, 0, 1, 1, 0), ("us", "20240108", 1, 1, 0, 1, 0, 0)}
     assert not [x for x in plan_of(out).splitlines() if "Exchange" in x and "music_name" in x]
+
+
+def test_reload_diff_moves_only_reloaded_weeks(spark, folder):
+    out = loads.reload_diff(spark, folder)
+    assert Counter((r.music_rank, r.change) for r in out.collect()) == {(1, "same"): 1, (2, "added"): 1, (3, "removed"): 1}
+    assert "spotify_chart.parquet" not in plan_of(out)
