@@ -62,13 +62,17 @@ def upsert_keys(target: DataFrame, batches: DataFrame, keys: Sequence[str], valu
     keys, values = list(keys), list(values)
     latest = batches.groupBy(*keys).agg(F.max(F.struct(order_col, *values)).alias("_v"))
     latest = latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-    cols = target.columns
-    updated = null_safe_join(target.drop(*values), latest, keys, "inner").select(*cols)
-    untouched = null_safe_join(target, latest, keys, "left_anti").select(*cols)
-    inserted = null_safe_join(latest, target.select(*keys).distinct(), keys, "left_anti")
-    inserted = inserted.select(*[F.col(c) if c in inserted.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
-                                 for c in cols])
-    return untouched.unionByName(updated).unionByName(inserted)
+    # One join finds the matched, the untouched and the new keys, so the target is dealt once.
+    new = latest.select(*[F.col(c).alias(f"_n_{c}") for c in keys + values], F.lit(True).alias("_new"))
+    cond: Column | None = None
+    for k in keys:
+        c = target[k].eqNullSafe(new[f"_n_{k}"])
+        cond = c if cond is None else cond & c
+    joined = target.join(new, cond, "full")
+    return joined.select(*[
+        F.coalesce(c, f"_n_{c}").alias(c) if c in keys
+        else F.when(F.col("_new"), F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in values
+        else F.col(c) for c in target.columns])
 
 
 def merge_counts(target_keys: DataFrame, batches: DataFrame, keys: Sequence[str], batch_col: str = "batch_id",

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from hitparade.operators.merge import upsert_keys
 from hitparade.plans import catalog, loads
 from hitparade.schemas import ALL_SOURCES, CHART_TABLES, STAGED_SCHEMA, table_schema
 
@@ -54,3 +55,13 @@ def test_reload_diff_moves_only_reloaded_weeks(spark, folder):
     out = loads.reload_diff(spark, folder)
     assert Counter((r.music_rank, r.change) for r in out.collect()) == {(1, "same"): 1, (2, "added"): 1, (3, "removed"): 1}
     assert "spotify_chart.parquet" not in plan_of(out)
+
+
+def test_merge_joins_its_target_once(spark):
+    target = spark.createDataFrame([(1, "a", 5), (1, "b", 6), (None, "c", 7), (2, "d", 8)], "k int, v string, other int")
+    batches = spark.createDataFrame([(1, 1, 1, "x"), (2, 2, 1, None), (1, 1, None, "n"), (1, 1, 3, "new")],
+                                    "batch_id int, _order int, k int, v string")
+    out = upsert_keys(target, batches, ["k"], ["v"])
+    assert Counter(map(tuple, out.collect())) == Counter(
+        [(1, None, 5), (1, None, 6), (None, "n", 7), (2, "d", 8), (3, "new", None)])
+    assert plan_of(out).split("== Initial Plan ==")[-1].count("Join ") == 1
