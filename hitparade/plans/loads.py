@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hitparade.operators.conform import conform_rows
 from hitparade.operators.merge import merge_counts, null_safe_join, replace_periods, upsert_keys
 from hitparade.schemas import ALL_SOURCES, MARKET_SOURCE
-from hitparade.session import materialize, new_work_dir, written
+from hitparade.session import new_work_dir, written
 from hitparade.sinks.store import ChartStore
 from hitparade.sources.parsed import chart_rows, fitting, latest_fetches, parse_pages
 from hitparade.sources.tables import read_chart, read_pages, read_staged, scan_charts_from
@@ -119,9 +119,10 @@ def merge_market_batches(store: ChartStore, batches: DataFrame, base: DataFrame
     ``weeks`` lists weeks to recompute even if no batch holds them any more.
     """
     # The batches feed both the counts and the merge; compute them (page parsing included) once.
-    batches = materialize(batches)
+    batches = written(batches, "market-batches")
     stored = store.read(MARKET_SOURCE) if base is None else base
-    touched = batches.select("basedt").distinct() if weeks is None else weeks
+    # Once stored, the list of weeks has a known size and is sent to the table, whose other rows then stay where they are.
+    touched = written((batches if weeks is None else weeks).select("basedt").distinct(), "touched-weeks")
     target = null_safe_join(stored, touched, ["basedt"], "left_semi")
     counts = merge_counts(target.select(*MARKET_KEY), batches, MARKET_KEY, per=["basedt"])
     store.merge_counts().replace(counts, touched)

@@ -40,7 +40,8 @@ def composite_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = written(parse_pages(read_pages(spark, data_dir)), "parsed-pages")
     preview = open_store(spark, data_dir, "composite_revisions")
     load_parsed_pages(preview, parsed)
-    weeks = parsed.select(parse_basedt("basedt").alias("week")).distinct()
+    # Once stored, the list's size is known, and it is sent to the chart tables.
+    weeks = written(parsed.select(parse_basedt("basedt").alias("week")).distinct(), "page-weeks")
     old, new = (
         weekly_composite_chart_of(null_safe_join(
             entries.withColumn("week", parse_basedt("basedt")), weeks, ["week"], "left_semi"))
