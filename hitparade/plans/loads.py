@@ -196,7 +196,7 @@ def apply_staged(store: ChartStore, conformed: DataFrame, sources=ALL_SOURCES,
         subset = conformed.filter(F.col("source") == source)
         if base is not None:
             mine = subset.join(touched_batches, "batch_id", "left_semi")
-            weeks = mine.select("basedt").distinct()
+            weeks = written(mine.select("basedt").distinct(), "touched-weeks")
             # Only batches holding a touched week matter, but each of them whole.
             holders = null_safe_join(subset, weeks, ["basedt"], "left_semi").select("batch_id").distinct()
             subset = subset.join(holders, "batch_id", "left_semi")

@@ -39,3 +39,14 @@ def test_merge_leaves_the_stored_table_in_place(spark, tmp_path, monkeypatch):
     assert len(seen) == 1 and "SortMergeJoin" not in seen[0] and "BroadcastHashJoin" in seen[0]
     assert {(r.basedt, r.music_rank, r.music_id) for r in store.read("spotify").collect()} == {
         ("20250106", 1, "id1"), ("20250106", 2, "new"), ("20250113", 1, "id1"), ("20250113", 2, "id2")}
+
+
+def test_rebuilt_weeks_leave_the_stored_table_in_place(spark, tmp_path, monkeypatch):
+    market = _market(spark, tmp_path)
+    staged = spark.createDataFrame(
+        [(7, "spotify", "KR", "20250106", "new", "new song", "2", "someone else", dt.datetime(2025, 1, 9))], STAGED_SCHEMA)
+    seen = []
+    monkeypatch.setattr(loads, "merge_market_batches", lambda store, rows, target, weeks: seen.append(_plan(target)))
+    store = ChartStore(spark, str(tmp_path / "store")).initialize_from(str(tmp_path))
+    loads.apply_staged(store, conform_rows(staged), ["spotify"], {"spotify": market}, staged.select("batch_id"))
+    assert len(seen) == 1 and "SortMergeJoin" not in seen[0] and "BroadcastHashJoin" in seen[0]
