@@ -198,7 +198,7 @@ def apply_staged(store: ChartStore, conformed: DataFrame, sources=ALL_SOURCES,
             mine = subset.join(touched_batches, "batch_id", "left_semi")
             weeks = written(mine.select("basedt").distinct(), "touched-weeks")
             # Only batches holding a touched week matter, but each of them whole.
-            holders = null_safe_join(subset, weeks, ["basedt"], "left_semi").select("batch_id").distinct()
+            holders = written(null_safe_join(subset, weeks, ["basedt"], "left_semi").select("batch_id").distinct(), "holders")
             subset = subset.join(holders, "batch_id", "left_semi")
         rows = staged_batches(subset)
         if base is not None and source != APPEND_SOURCE:
