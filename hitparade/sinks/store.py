@@ -85,14 +85,18 @@ class UnitTable:
             return self.spark.createDataFrame([], self.schema)
         rows = read_typed(self.spark, self.path, self.schema)
         if units is not None:
-            wanted = units.select(*self.unit).distinct().collect()  # at most the units that one load touches
+            units = written(units.select(*self.unit).distinct(), "wanted-units")
+            wanted = units.collect()  # at most the units that one load touches
             for name in self.unit:
                 rows = rows.filter(F.col(name).isin({u[name] for u in wanted} - {None}) | F.col(name).isNull())
-            rows = null_safe_join(rows, units.select(*self.unit).distinct(), self.unit, "left_semi")
+            rows = null_safe_join(rows, units, self.unit, "left_semi")
         return null_safe_join(rows, self.marks().filter(~F.col("filled")), self.unit, "left_anti")
 
     def add(self, rows: DataFrame, id_col: str) -> None:
         """Add ``rows`` to what their units hold, without those whose ``id_col`` a unit holds already."""
+        if not self.exists():
+            self.replace(rows)
+            return
         key = [*self.unit, id_col]
         held = self.read(rows)
         new = null_safe_join(rows.select(*self.schema.names), held.select(*key).distinct(), key, "left_anti")

@@ -125,7 +125,7 @@ def streaming_composite_chart(spark: SparkSession, data_dir: str, work: str | No
     chart.replace(weekly_composite_chart_of(store.tables(ALL_SOURCES)))
 
     def refresh(store: ChartStore, batch: DataFrame, batch_id: int) -> None:
-        weeks = batch.select("basedt").distinct()
+        weeks = written(batch.select("basedt").distinct(), "touched-weeks")
         rows = null_safe_join(store.tables(ALL_SOURCES), weeks, ["basedt"], "left_semi")
         chart.replace(weekly_composite_chart_of(rows), weeks.select(parse_basedt("basedt").alias("basedt")))
 

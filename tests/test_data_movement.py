@@ -50,3 +50,11 @@ def test_rebuilt_weeks_leave_the_stored_table_in_place(spark, tmp_path, monkeypa
     store = ChartStore(spark, str(tmp_path / "store")).initialize_from(str(tmp_path))
     loads.apply_staged(store, conform_rows(staged), ["spotify"], {"spotify": market}, staged.select("batch_id"))
     assert len(seen) == 1 and "SortMergeJoin" not in seen[0] and "BroadcastHashJoin" in seen[0]
+
+
+def test_reading_some_weeks_leaves_the_others_in_place(spark, tmp_path):
+    table = ChartStore(spark, str(tmp_path / "store"))._own("genie")
+    table.replace(spark.createDataFrame([("20250106", "1", "a", 1, "x"), ("20250113", "2", "b", 1, "y")], table.schema))
+    found = table.read(spark.createDataFrame([("20250113",)], "basedt string"))
+    assert "SortMergeJoin" not in _plan(found)
+    assert [r.music_id for r in found.collect()] == ["2"]
