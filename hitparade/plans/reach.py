@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hitparade.functions.dates import as_date, parse_basedt
 from hitparade.schemas import MARKET_SOURCE
+from hitparade.session import written
 from hitparade.sources.tables import read_chart
 
 DAYS_AHEAD = 28
@@ -31,7 +32,9 @@ def reach_history(market: DataFrame) -> DataFrame:
     Features look only at the week itself and the one before.
     """
     dated = market.filter("music_id <> ''").withColumn("week", parse_basedt("basedt")).filter("week IS NOT NULL")
-    standing = dated.groupBy("music_id", "week", "country_code").agg(F.min("music_rank").alias("best"))
+    # Dealt by track once, the rows stay in place for both counts and the window.
+    standing = dated.select("music_id", "week", "country_code", "music_rank").repartition("music_id").groupBy(
+        "music_id", "week", "country_code").agg(F.min("music_rank").alias("best"))
     band = F.least(F.floor((F.col("best") - 1) / BAND_WIDTH), F.lit(BANDS - 1))
     reach = standing.groupBy("music_id", "week").agg(
         F.count("*").alias("markets"), *[F.count_if(band == n).alias(f"band_{n}") for n in range(BANDS)])
@@ -52,7 +55,7 @@ def market_reach_forecast(spark: SparkSession, data_dir: str, split=SPLIT_DATE)
     Without any earlier example to learn from, the current number is the forecast.
     """
     market = read_chart(spark, data_dir, MARKET_SOURCE)
-    history = reach_history(market)
+    history = written(reach_history(market), "reach-history")  # read to learn and to forecast
     split = F.lit(as_date(split))
     train = history.filter((F.date_add("week", DAYS_AHEAD) < split) & F.col("later").isNotNull())
     if train.isEmpty():

@@ -58,3 +58,8 @@ def test_reading_some_weeks_leaves_the_others_in_place(spark, tmp_path):
     found = table.read(spark.createDataFrame([("20250113",)], "basedt string"))
     assert "SortMergeJoin" not in _plan(found)
     assert [r.music_id for r in found.collect()] == ["2"]
+
+
+def test_reach_deals_its_rows_once(spark, tmp_path):
+    plan = _plan(reach_history(_market(spark, tmp_path)))
+    assert plan.count("hashpartitioning(music_id") == 1
