@@ -25,6 +25,7 @@ from hitparade.operators.canonical import canonicalize
 from hitparade.operators.credits import artist_key, credit_pieces
 from hitparade.operators.ranking import rank_within, top_k_with_ties, winners_with_ties
 from hitparade.schemas import HOME_MARKET, MARKET_SOURCE
+from hitparade.session import dealt
 from hitparade.sources.tables import read_chart, read_rules, scan_charts_from, tag_source, union_sources
 
 # The date the published analytics are pinned to unless a caller passes one.
@@ -126,7 +127,7 @@ def home_artists_abroad_of(market_chart: DataFrame, as_of, home: str = HOME_MARK
     matched = credits_home_artist(candidates, home_set)
     cols = ["basedt", "country_code", "music_id", "music_name", "music_rank", "artist_name"]
     # Hardly any rows are equal: dealing them first saves each scanning task a table of all its rows.
-    return matched.select(*cols).repartition(*cols).distinct().withColumnRenamed("artist_name", "original_artist_name")
+    return dealt(matched.select(*cols), cols, market_chart.count()).distinct().withColumnRenamed("artist_name", "original_artist_name")
 
 
 def recent_rank_history_of(entries: DataFrame, as_of, months: int = 6) -> DataFrame:

@@ -63,3 +63,10 @@ def test_reading_some_weeks_leaves_the_others_in_place(spark, tmp_path):
 def test_reach_deals_its_rows_once(spark, tmp_path):
     plan = _plan(reach_history(_market(spark, tmp_path)))
     assert plan.count("hashpartitioning(music_id") == 1
+
+
+def test_whole_rows_are_dealt_in_bounded_shares(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_AT_ONCE", 100)
+    rows = spark.range(2000).select("id", F.col("id").cast("string").alias("text"))
+    assert session.dealt(rows, rows.columns, 2000).rdd.getNumPartitions() == 20
+    assert session.dealt(rows, rows.columns, 2000).distinct().count() == 2000
